@@ -73,8 +73,12 @@ def day_class_of(run_date: _dt.date) -> str:
 
 
 def run_stamp(ts) -> Column:
-    """A timestamp column rendered as ``yyyyMMdd'T'HHmmss``."""
-    return F.date_format(_col(ts), RUN_STAMP_FORMAT)
+    """A timestamp column rendered as ``yyyyMMdd'T'HHmmss`` in UTC.
+
+    The instant is first turned into its UTC wall-clock time, so the stamp does
+    not depend on the session time zone.
+    """
+    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _col(ts)), RUN_STAMP_FORMAT)
 
 
 def run_stamp_of(run_time: _dt.datetime | None) -> str | None:

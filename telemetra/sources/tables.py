@@ -120,3 +120,22 @@ def empty_history(spark: SparkSession) -> DataFrame:
 
 def lit_timestamp(value) -> "F.Column":
     return F.lit(value).cast("timestamp")
+
+
+def register_tables(spark: SparkSession, tables_dir: str, database: str, names: list[str]) -> None:
+    """Register each ``<name>.parquet`` of a table folder as ``database.name``.
+
+    The tables are external: the catalog points at the files and nothing is
+    copied. An existing registration pointing elsewhere is replaced.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in names:
+        ident = f"`{database}`.`{name}`"
+        spark.sql(f"DROP TABLE IF EXISTS {ident}")
+        spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet")
+
+
+def register_views(spark: SparkSession, tables_dir: str, names: list[str]) -> None:
+    """Expose each ``<name>.parquet`` of a table folder as a temporary view."""
+    for name in names:
+        read_parquet_table(spark, tables_dir, name).createOrReplaceTempView(name)

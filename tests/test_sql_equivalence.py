@@ -12,6 +12,11 @@ import pytest
 from frames import assert_same_rows, duck_rows, duck_views, spark_rows
 from telemetra.queries import snapshot as S
 from telemetra.queries import metrics as Q
+from telemetra.queries import dedupe as D
+from telemetra.queries import landing as L
+from telemetra.queries import quality as QU
+from telemetra.queries import series as SE
+from telemetra.queries import sketches as SK
 
 CASES = [
     ("latest_per_vehicle", S.latest_per_vehicle, S.LATEST_PER_VEHICLE_SQL),
@@ -31,6 +36,33 @@ CASES = [
     ("date_hour_rollup", Q.date_hour_rollup, Q.DATE_HOUR_ROLLUP_SQL),
     ("gas_composition_frequency", Q.gas_composition_frequency, Q.GAS_COMPOSITION_FREQUENCY_SQL),
     ("top_speed_vehicles_per_day", Q.top_speed_vehicles_per_day, Q.TOP_SPEED_VEHICLES_PER_DAY_SQL),
+    ("landing_manifest", L.landing_manifest, L.LANDING_MANIFEST_SQL),
+    ("archive_key", L.archive_key, L.ARCHIVE_KEY_SQL),
+    ("landing_archive_reconcile", L.landing_archive_reconcile, L.LANDING_ARCHIVE_RECONCILE_SQL),
+    ("run_manifest_status", L.run_manifest_status, L.RUN_MANIFEST_STATUS_SQL),
+    ("archive_audit", L.archive_audit, L.ARCHIVE_AUDIT_SQL),
+    ("all_truthy", QU.all_truthy, QU.ALL_TRUTHY_SQL),
+    ("row_count", QU.row_count, QU.ROW_COUNT_SQL),
+    ("daily_validation", QU.daily_validation, QU.DAILY_VALIDATION_SQL),
+    ("untimed_readings", QU.untimed_readings, QU.UNTIMED_READINGS_SQL),
+    ("gas_label_variants", QU.gas_label_variants, QU.GAS_LABEL_VARIANTS_SQL),
+    ("vehicle_id_variants", QU.vehicle_id_variants, QU.VEHICLE_ID_VARIANTS_SQL),
+    ("vehicle_first_last_seen", SE.vehicle_first_last_seen, SE.VEHICLE_FIRST_LAST_SEEN_SQL),
+    ("stale_vehicles", SE.stale_vehicles, SE.STALE_VEHICLES_SQL),
+    ("late_readings", SE.late_readings, SE.LATE_READINGS_SQL),
+    ("speed_change", SE.speed_change, SE.SPEED_CHANGE_SQL),
+    ("rolling_speed_15min", SE.rolling_speed_15min, SE.ROLLING_SPEED_15MIN_SQL),
+    ("distance_travelled", SE.distance_travelled, SE.DISTANCE_TRAVELLED_SQL),
+    ("trip_sessions", SE.trip_sessions, SE.TRIP_SESSIONS_SQL),
+    ("minute_gaps", SE.minute_gaps, SE.MINUTE_GAPS_SQL),
+    ("tire_pressure_drop_alerts", SE.tire_pressure_drop_alerts, SE.TIRE_PRESSURE_DROP_ALERTS_SQL),
+    ("speed_zscore_outliers", SE.speed_zscore_outliers, SE.SPEED_ZSCORE_OUTLIERS_SQL),
+    ("speed_percentiles_exact", SK.speed_percentiles_exact, SK.SPEED_PERCENTILES_EXACT_SQL),
+    ("duplicate_readings", D.duplicate_readings, D.DUPLICATE_READINGS_SQL),
+    ("history_dedupe", D.history_dedupe, D.HISTORY_DEDUPE_SQL),
+    ("double_loaded_files", D.double_loaded_files, D.DOUBLE_LOADED_FILES_SQL),
+    ("readings_per_file", D.readings_per_file, D.READINGS_PER_FILE_SQL),
+    ("metric_table_dedupe", D.metric_table_dedupe, D.METRIC_TABLE_DEDUPE_SQL),
 ]
 
 
