@@ -96,3 +96,15 @@ def archive_key(path, stamp) -> Column:
     p = _col(path)
     s = stamp if isinstance(stamp, Column) else F.lit(stamp).cast("string")
     return F.when(s.isNull() | (F.length(s) == 0), p).otherwise(F.concat(s, F.lit("/"), p))
+
+
+def utc_instant(run_time: _dt.datetime) -> _dt.datetime:
+    """A run time as an aware UTC datetime; a naive one is read as UTC."""
+    if run_time.tzinfo is None:
+        return run_time.replace(tzinfo=_dt.timezone.utc)
+    return run_time.astimezone(_dt.timezone.utc)
+
+
+def run_id_of(run_time: _dt.datetime) -> int:
+    """The run's number ``yyyyMMddHH`` of its UTC start hour."""
+    return int(utc_instant(run_time).strftime("%Y%m%d%H"))

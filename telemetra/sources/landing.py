@@ -205,43 +205,42 @@ def _glob_match(rel: str, glob: str) -> bool:
     return fnmatch.fnmatch(rel, glob) or fnmatch.fnmatch(rel.rsplit("/", 1)[-1], glob)
 
 
+def _line_reader(root: str):
+    def read(batches):
+        import pandas as pd
+        from pyarrow import fs as pafs
+
+        from telemetra.sources.archive import _as_uri
+
+        filesystem, base = pafs.FileSystem.from_uri(_as_uri(root))
+        for pdf in batches:
+            paths, numbers, texts = [], [], []
+            for path in pdf["path"]:
+                with filesystem.open_input_stream(f"{base}/{path}") as fh:
+                    body = fh.read().decode("utf-8", errors="replace")
+                if not body:
+                    continue
+                if body.endswith("\n"):
+                    body = body[:-1]
+                for i, line in enumerate(body.split("\n"), start=1):
+                    paths.append(path)
+                    numbers.append(i)
+                    texts.append(line)
+            yield pd.DataFrame({"path": paths, "line_number": numbers, "line": texts})
+
+    return read
+
+
 def read_landing_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
     """The lines of the listed objects: ``path, line_number, line``.
 
-    Each object is read whole (landed objects are one vehicle-hour each) and
-    split on ``\\n``; a final ``\\n`` ends the last line rather than starting
-    an empty one, and a ``\\r`` before it stays in the line.
+    Objects are read on the executors, spread over the cluster's tasks, each
+    whole (a landed object is one vehicle-hour). A final ``\\n`` ends the last
+    line rather than starting an empty one; a ``\\r`` before it stays in the
+    line. Every listed name is read, hidden-looking ones included.
     """
-    paths = [r["path"] for r in files.where(F.col("size") > 0).select("path").collect()]
-    if not paths:
-        return spark.createDataFrame([], "path string, line_number bigint, line string")
-    base = root.rstrip("/")
-    full = [f"{base}/{_escape_glob(p)}" for p in paths]
-    raw = spark.read.option("wholetext", True).text(full)
-    raw = raw.select(F.col("_metadata.file_path").alias("__uri"), F.col("value"))
-    prefix_len = len(_qualified_path(spark, base)) + 1
-    rel = F.url_decode(F.regexp_replace(F.col("__uri"), r"\+", "%2B"))
-    rel = F.regexp_replace(rel, "^file:", "")
-    rel = F.substring(F.regexp_replace(rel, "^//[^/]*", ""), prefix_len, 1 << 30)
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(
-        F.col("value")
+    listed = files.where(F.col("size") > 0).select("path")
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    return listed.repartition(parts).mapInPandas(
+        _line_reader(root), "path string, line_number bigint, line string"
     )
-    parts = raw.select(rel.alias("path"), F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
-    return parts.select("path", (F.col("pos") + 1).cast("long").alias("line_number"), "line")
-
-
-def _qualified_path(spark: SparkSession, root: str) -> str:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toUri().getPath().rstrip("/")
-
-
-def _escape_glob(path: str) -> str:
-    out = []
-    for ch in path:
-        if ch in "[]{}*?\\":
-            out.append("\\" + ch)
-        else:
-            out.append(ch)
-    return "".join(out)
