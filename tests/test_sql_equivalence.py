@@ -17,6 +17,7 @@ from telemetra.queries import landing as L
 from telemetra.queries import quality as QU
 from telemetra.queries import series as SE
 from telemetra.queries import sketches as SK
+from telemetra.queries import tables as T
 
 CASES = [
     ("latest_per_vehicle", S.latest_per_vehicle, S.LATEST_PER_VEHICLE_SQL),
@@ -63,6 +64,11 @@ CASES = [
     ("double_loaded_files", D.double_loaded_files, D.DOUBLE_LOADED_FILES_SQL),
     ("readings_per_file", D.readings_per_file, D.READINGS_PER_FILE_SQL),
     ("metric_table_dedupe", D.metric_table_dedupe, D.METRIC_TABLE_DEDUPE_SQL),
+    ("history_scan", T.history_scan, T.HISTORY_SCAN_SQL),
+    ("latest_rebuild", T.latest_rebuild, S.LATEST_PER_VEHICLE_SQL),
+    ("latest_merge", T.latest_merge, S.LATEST_PER_VEHICLE_SQL),
+    ("metrics_refresh_dates", T.metrics_refresh_dates, T.METRICS_REFRESH_DATES_SQL),
+    ("history_csv_roundtrip", T.history_csv_roundtrip, T.HISTORY_CSV_ROUNDTRIP_SQL),
 ]
 
 
