@@ -18,6 +18,7 @@ from telemetra.queries import quality as QU
 from telemetra.queries import series as SE
 from telemetra.queries import sketches as SK
 from telemetra.queries import tables as T
+from telemetra.queries import streams as ST
 
 CASES = [
     ("latest_per_vehicle", S.latest_per_vehicle, S.LATEST_PER_VEHICLE_SQL),
@@ -69,6 +70,15 @@ CASES = [
     ("latest_merge", T.latest_merge, S.LATEST_PER_VEHICLE_SQL),
     ("metrics_refresh_dates", T.metrics_refresh_dates, T.METRICS_REFRESH_DATES_SQL),
     ("history_csv_roundtrip", T.history_csv_roundtrip, T.HISTORY_CSV_ROUNDTRIP_SQL),
+    ("stream_latest", ST.stream_latest, S.LATEST_PER_VEHICLE_SQL),
+    ("stream_daily_means", ST.stream_daily_means, ST.STREAM_DAILY_MEANS_SQL),
+    ("stream_gas_distinct", ST.stream_gas_distinct, Q.DAILY_GAS_COMPOSITION_COUNT_SQL),
+    ("stream_metric_refresh", ST.stream_metric_refresh, Q.DAILY_METRICS_WIDE_SQL),
+    ("stream_dedupe", ST.stream_dedupe, D.HISTORY_DEDUPE_SQL),
+    ("stream_overspeed_alerts", ST.stream_overspeed_alerts, ST.STREAM_OVERSPEED_ALERTS_SQL),
+    ("stream_tumbling_speed", ST.stream_tumbling_speed, ST.STREAM_TUMBLING_SPEED_SQL),
+    ("stream_hourly_fleet_counts", ST.stream_hourly_fleet_counts, ST.STREAM_HOURLY_FLEET_COUNTS_SQL),
+    ("stream_trip_sessions", ST.stream_trip_sessions, SE.TRIP_SESSIONS_SQL),
 ]
 
 
