@@ -49,13 +49,10 @@ BAD_VERDICTS = ["field_count", "bad_value"]
 
 
 def _unquote(field: Column) -> Column:
+    """A field without its enclosing quotes; an empty field is null, ``""`` is ''."""
     quoted = field.rlike(r'^".*"\z') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.expr("substring(__f, 2, length(__f) - 2)"), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
-
-
-def _field(fields: Column, i: int) -> Column:
-    return F.get(fields, i)
+    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
+    return F.when(field == "", F.lit(None)).when(quoted, inner).otherwise(field)
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -67,17 +64,15 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
     df = lines.withColumn("__text", text)
     well_formed = F.col("__text").rlike(WELL_FORMED_LINE)
-    df = df.withColumn(
-        "__raw", F.when(well_formed, F.split(F.col("__text"), SPLIT_COMMA, -1))
+    fields = F.transform(F.split(F.col("__text"), SPLIT_COMMA, -1), _unquote)
+    df = df.withColumn("__fields", F.when(well_formed, fields))
+    n_fields = F.size("__fields")
+    df = df.select(
+        *lines.columns,
+        "__text",
+        n_fields.alias("__n"),
+        *[F.get(F.col("__fields"), i).alias(f"__s_{c}") for i, c in enumerate(TELEMETRY_COLUMNS)],
     )
-    n_fields = F.size("__raw")
-    # Unquote each field; an empty field is null, a quoted empty one is ''.
-    for i, name in enumerate(TELEMETRY_COLUMNS):
-        raw = _field(F.col("__raw"), i)
-        df = df.withColumn("__f", raw).withColumn(
-            f"__s_{name}", F.when(F.col("__f") == "", F.lit(None)).otherwise(_unquote(F.col("__f")))
-        )
-    df = df.drop("__f")
 
     s = {c: F.col(f"__s_{c}") for c in TELEMETRY_COLUMNS}
     date_v = F.to_date(F.try_to_timestamp(s["date"], F.lit("yyyy-MM-dd")))
@@ -95,7 +90,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = (
         F.when(F.col("line_number") == 1, "header")
         .when(F.col("__text") == "", "blank")
-        .when(~well_formed | (n_fields != 10), "field_count")
+        .when(F.col("__n").isNull() | (F.col("__n") != 10), "field_count")
         .when(~ok_values, "bad_value")
         .otherwise("ok")
     )
@@ -114,6 +109,21 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return df.select(*out_cols)
 
 
+def judged_lines(lines: DataFrame) -> DataFrame:
+    """:func:`judge_lines`, computed once and checkpointed.
+
+    Later steps filter on the verdict. Without a boundary Catalyst would push
+    those filters below the parse and inline the whole field split into every
+    reference; the checkpoint (in the session's shared checkpoint folder)
+    parses each line exactly once and also cuts the lineage back to the
+    landing objects, which a load moves away.
+    """
+    from telemetra.sources.workspace import checkpoint_root
+
+    checkpoint_root(lines.sparkSession)
+    return judge_lines(lines).checkpoint(eager=True)
+
+
 def line_verdicts(lines: DataFrame) -> DataFrame:
     """``path, line_number, verdict`` for every line."""
     return judge_lines(lines).select("path", "line_number", "verdict")
@@ -154,7 +164,7 @@ def scan_readings(lines: DataFrame, strict: bool = True) -> DataFrame:
     any bad line anywhere makes the scan raise instead, before any row is
     returned.
     """
-    judged = judge_lines(lines)
+    judged = judged_lines(lines)
     if strict:
         require_clean(judged)
         clean = judged
@@ -175,28 +185,29 @@ def header_ok(first_line: Column) -> Column:
 def list_landing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Every object under ``root``: relative ``path``, ``size``, ``updated_at``.
 
-    The listing is metadata only, read through the cluster's file system
-    client on the driver, the way Spark's own file sources list inputs.
-    Zero-byte objects and names starting with ``.`` or ``_`` are included.
+    The listing is metadata only, made on the driver in one native call of
+    the file system client (``pyarrow.fs``; local disks, HDFS and object
+    stores), the way Spark's own file sources list their inputs. Zero-byte
+    objects and names starting with ``.`` or ``_`` are included.
     """
-    jvm = spark._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark._jsc.hadoopConfiguration())
+    from pyarrow import fs as pafs
+
+    from telemetra.sources.archive import _as_uri
+
+    filesystem, base = pafs.FileSystem.from_uri(_as_uri(root))
+    base = base.rstrip("/")
     rows = []
-    if fs.exists(base):
-        qualified = fs.makeQualified(base).toUri().getPath().rstrip("/")
-        it = fs.listFiles(base, True)
-        while it.hasNext():
-            st = it.next()
-            full = st.getPath().toUri().getPath()
-            rel = full[len(qualified) + 1 :]
+    if filesystem.get_file_info(base).type == pafs.FileType.Directory:
+        selector = pafs.FileSelector(base, recursive=True)
+        for info in filesystem.get_file_info(selector):
+            if info.type != pafs.FileType.File:
+                continue
+            rel = info.path[len(base) + 1 :]
             if glob and not _glob_match(rel, glob):
                 continue
-            rows.append((rel, int(st.getLen()), int(st.getModificationTime())))
+            rows.append((rel, int(info.size), int(info.mtime_ns // 1_000_000)))
     df = spark.createDataFrame(rows, "path string, size bigint, mtime_ms bigint")
-    return df.select(
-        "path", "size", F.timestamp_millis(F.col("mtime_ms")).alias("updated_at")
-    )
+    return df.select("path", "size", F.timestamp_millis(F.col("mtime_ms")).alias("updated_at"))
 
 
 def _glob_match(rel: str, glob: str) -> bool:

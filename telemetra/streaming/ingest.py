@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from telemetra.schema import LANDING_FILES_SCHEMA, TELEMETRY_COLUMNS
 from telemetra.sources.archive import archive_objects
 from telemetra.sources.history import with_loaded_at, write_batch
-from telemetra.sources.landing import BAD_VERDICTS, judge_lines, read_landing_lines
+from telemetra.sources.landing import BAD_VERDICTS, judged_lines, read_landing_lines
 from telemetra.sources.tables import path_exists
 from telemetra.streaming.sinks import overwrite_batch
 
@@ -52,7 +52,7 @@ def ingest_batch(
         objects = objects.join(done, "path", "left_anti")
     objects = objects.persist(StorageLevel.MEMORY_AND_DISK)
 
-    judged = judge_lines(read_landing_lines(spark, landing, objects)).persist(StorageLevel.MEMORY_AND_DISK)
+    judged = judged_lines(read_landing_lines(spark, landing, objects))
     bad = (
         judged.where(F.col("verdict").isin(BAD_VERDICTS))
         .groupBy("path")
@@ -76,7 +76,6 @@ def ingest_batch(
     if archive:
         loaded = objects.join(status.where(F.col("status") == "loaded").select("path"), "path")
         archive_objects(loaded, landing, archive, None, audit or f"{archive.rstrip('/')}.audit")
-    judged.unpersist()
     objects.unpersist()
 
 
