@@ -20,17 +20,23 @@ from pyspark.sql import functions as F
 from telemetra.sources.tables import _delete_path, path_exists
 
 
-def staged_overwrite(df: DataFrame, path: str, partition_col: str) -> None:
+def staged_overwrite(df: DataFrame, path: str, partition_col: str, rows_per_partition_bounded: bool = True) -> None:
     """Overwrite the partitions present in ``df``, reading it from a staged copy.
 
-    Staging first means ``df`` may itself read ``path``.
+    Staging first means ``df`` may itself read ``path``. When a partition
+    holds a bounded number of rows (a metric table has at most one row per
+    vehicle and day), rows are hashed on the partition column so each
+    partition is one file. Otherwise every task writes its own files, so a
+    partition holding most rows is still spread over many tasks.
     """
     spark = df.sparkSession
     staged = f"{path.rstrip('/')}.__staged_{uuid.uuid4().hex[:8]}"
     df.write.mode("overwrite").parquet(staged)
+    restaged = spark.read.parquet(staged)
+    if rows_per_partition_bounded:
+        restaged = restaged.repartition(partition_col)
     (
-        spark.read.parquet(staged)
-        .write.mode("overwrite")
+        restaged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -51,7 +57,7 @@ def rewrite_partitions(
     """
     spark = batch.sparkSession
     if not path_exists(spark, path):
-        staged_overwrite(combine(batch), path, partition_col)
+        staged_overwrite(combine(batch), path, partition_col, rows_per_partition_bounded=False)
         return
     touched = batch.select(partition_col).distinct()
     stored = spark.read.parquet(path)
@@ -59,7 +65,7 @@ def rewrite_partitions(
         F.broadcast(touched), stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
     )
     merged = combine(stored.unionByName(batch, allowMissingColumns=False))
-    staged_overwrite(merged, path, partition_col)
+    staged_overwrite(merged, path, partition_col, rows_per_partition_bounded=False)
 
 
 def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], partition_col: str) -> None:
