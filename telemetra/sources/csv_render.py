@@ -69,16 +69,17 @@ def _object_writer(root: str):
     return write
 
 
-def write_landing_objects(history: DataFrame, root: str, num_partitions: int | None = None) -> DataFrame:
-    """Write one CSV object per ``source_file`` under ``root``; return their paths.
+def write_landing_objects(history: DataFrame, root: str, num_partitions: int | None = None) -> None:
+    """Write one CSV object per ``source_file`` under ``root``.
 
     Rows are hash-partitioned by ``source_file`` and sorted within each task,
     so every object is written start to end by exactly one task, streaming.
+    Nothing but task status returns to the driver; list ``root`` to see the
+    objects.
     """
     spark = history.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     lines = history.select("source_file", render_line(history).alias("line"))
     ordered = lines.repartition(n, "source_file").sortWithinPartitions("source_file")
     written = ordered.mapInPandas(_object_writer(root), "path string")
-    paths = written.collect()
-    return spark.createDataFrame([(r["path"],) for r in paths], "path string")
+    written.write.format("noop").mode("overwrite").save()
