@@ -19,6 +19,7 @@ from telemetra.queries import series as SE
 from telemetra.queries import sketches as SK
 from telemetra.queries import tables as T
 from telemetra.queries import streams as ST
+from telemetra.queries import sensors as SN
 
 CASES = [
     ("latest_per_vehicle", S.latest_per_vehicle, S.LATEST_PER_VEHICLE_SQL),
@@ -79,6 +80,9 @@ CASES = [
     ("stream_tumbling_speed", ST.stream_tumbling_speed, ST.STREAM_TUMBLING_SPEED_SQL),
     ("stream_hourly_fleet_counts", ST.stream_hourly_fleet_counts, ST.STREAM_HOURLY_FLEET_COUNTS_SQL),
     ("stream_trip_sessions", ST.stream_trip_sessions, SE.TRIP_SESSIONS_SQL),
+    ("sensor_glitch_report", SN.sensor_glitch_report, SN.SENSOR_GLITCH_REPORT_SQL),
+    ("placeholder_id_activity", SN.placeholder_id_activity, SN.PLACEHOLDER_ID_ACTIVITY_SQL),
+    ("load_lag_per_run", SN.load_lag_per_run, SN.LOAD_LAG_PER_RUN_SQL),
 ]
 
 
