@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from telemetra.sources.workspace import materialize
+
 _PID = "__pid"
 
 
@@ -79,9 +81,9 @@ def rank_within_sorted(
     """Add ``rank_col``: 1, 2, 3... within each key in the given ``order``.
 
     ``order`` must start with the keys themselves. The numbered rows are
-    checkpointed so that the partition each row was numbered in stays fixed
-    while the shifts are computed, whatever adaptive execution does to the
-    shuffle reads.
+    written to the shared checkpoint folder so that the partition each row
+    was numbered in stays fixed while the shifts are computed, whatever
+    adaptive execution or a lost executor does to the shuffle.
     """
     keys = list(keys)
     spark = df.sparkSession
@@ -93,7 +95,7 @@ def rank_within_sorted(
     )
     out_schema = T.StructType(ranged.schema.fields + [T.StructField(rank_col, T.LongType(), False)])
     numbered = ranged.mapInArrow(_local_numbering(keys, rank_col), out_schema)
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered, "ranked")
 
     per_part = numbered.groupBy(_PID, *keys).agg(F.max(rank_col).alias("__n"))
     before = Window.partitionBy(*keys).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

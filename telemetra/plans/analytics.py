@@ -39,7 +39,8 @@ def write_metric(df: DataFrame, path: str, metric: str, mode: str = "append") ->
     out = df.select("vehicle_id", "date", F.col(metric).cast(METRIC_TYPES[metric]).alias(metric))
     if mode == "append":
         if not path_exists(out.sparkSession, path) or is_date_partitioned(out.sparkSession, path):
-            append_table(out, path, partition_by=["date"])
+            # At most one row per vehicle and day: one task, one file per date.
+            append_table(out.repartition("date"), path, partition_by=["date"])
         else:
             append_table(out, path)
     elif mode == "replace_dates":
@@ -69,7 +70,7 @@ def replace_dates(new_rows: DataFrame, path: str) -> None:
     """
     spark = new_rows.sparkSession
     if not path_exists(spark, path):
-        append_table(new_rows, path, partition_by=["date"])
+        append_table(new_rows.repartition("date"), path, partition_by=["date"])
         return
     if is_date_partitioned(spark, path):
         replace_partitions(new_rows.repartition("date"), path, ["date"])
