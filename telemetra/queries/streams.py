@@ -103,7 +103,7 @@ def stream_tumbling_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_fleet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live readings and distinct vehicles per day and hour."""
     ws = new_workspace(spark, "stream-fleet")
-    _run(J.start_hourly_fleet_counts(_readings_stream(spark, tables_dir), f"{ws}/counts", f"{ws}/checkpoint"))
+    _run(J.start_hourly_fleet_counts(_readings_stream(spark, tables_dir), ws, f"{ws}/checkpoint"))
     return spark.read.parquet(f"{ws}/counts").select("date", "hour", "readings", "vehicles")
 
 

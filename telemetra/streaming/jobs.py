@@ -193,20 +193,44 @@ def start_tumbling_speed(stream: DataFrame, target: str, checkpoint: str, availa
     return _start(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
 
 
-def start_hourly_fleet_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_hourly_fleet_counts(stream: DataFrame, sink_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Readings and exact distinct vehicles per (date, hour), kept current.
 
-    A group's state is its set of vehicle ids, so a vehicle seen again in a
-    later batch is not counted twice.
+    The state lives in two tables partitioned by date instead of in Spark's
+    state store, so no state row grows with the fleet: the distinct
+    (date, hour, vehicle_id) triples seen so far, and each batch's row counts
+    per (date, hour). After a batch, the counts of the dates it touched are
+    recomputed from both and replace those dates in ``counts``. Every write
+    is keyed by the batch id or is a set union, so a replayed batch changes
+    nothing, and a vehicle seen again in a later batch is not counted twice.
     """
-    agg = stream.groupBy("date", "hour").agg(
-        F.count(F.lit(1)).alias("readings"), F.size(F.collect_set("vehicle_id")).cast("long").alias("vehicles")
-    )
+    seen = f"{sink_dir}/seen_vehicles"
+    logged = f"{sink_dir}/batch_counts"
+    counts = f"{sink_dir}/counts"
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitioned(batch, target, ["date", "hour"], "date")
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        triples = batch.select("date", "hour", "vehicle_id").distinct()
+        rewrite_partitions(triples, seen, "date", lambda df: df.distinct())
+        per_hour = batch.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n"))
+        overwrite_batch(per_hour, logged, batch_id, "date")
+        dates = per_hour.select("date").distinct()
+
+        def touched(df: DataFrame) -> DataFrame:
+            return df.join(F.broadcast(dates), df["date"].eqNullSafe(dates["date"]), "left_semi")
+
+        all_counts = touched(spark.read.option("basePath", logged).parquet(logged))
+        readings = all_counts.groupBy("date", "hour").agg(F.sum("n").cast("long").alias("readings"))
+        vehicles = touched(spark.read.parquet(seen)).groupBy("date", "hour").agg(
+            F.count("vehicle_id").alias("vehicles")
+        )
+        cond = [readings["date"].eqNullSafe(vehicles["date"]), readings["hour"].eqNullSafe(vehicles["hour"])]
+        rows = readings.join(vehicles, cond, "left").select(
+            readings["date"], readings["hour"], "readings", F.coalesce("vehicles", F.lit(0)).cast("long").alias("vehicles")
+        )
+        staged_overwrite(rows, counts, "date")
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, available_now)
+    return _start(stream.writeStream.foreachBatch(refresh), checkpoint, available_now)
 
 
 # ------------------------------------------------------------------ trips

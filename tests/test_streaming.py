@@ -96,3 +96,13 @@ def test_stream_alerts_once_across_restart(spark, history, tmp_path):
         "vehicle_id", "date", "hour", "minute", "speed", "source_file", "loaded_at"
     )
     assert_same_rows(spark_rows(got), spark_rows(expected))
+
+
+def test_stream_fleet_counts_equal_batch(spark, history, tmp_path):
+    tmp = str(tmp_path)
+    _run_twice(spark, history, tmp, J.start_hourly_fleet_counts, f"{tmp}/f", f"{tmp}/ck")
+    got = spark.read.parquet(f"{tmp}/f/counts").select("date", "hour", "readings", "vehicles")
+    expected = history.groupBy("date", "hour").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("vehicle_id").cast("long").alias("vehicles")
+    )
+    assert_same_rows(spark_rows(got), spark_rows(expected))
