@@ -38,19 +38,16 @@ def with_reading_time(df: DataFrame) -> DataFrame:
 def latest_per_key(df: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> DataFrame:
     """One row per key: the whole newest row, every input column kept.
 
-    Planned as a grouped ``max`` over a struct whose first field is the reading
-    time and whose other fields are the remaining columns in schema order.
-    Struct comparison is field by field with null smallest, which is exactly
-    "newest first, nulls last, ties descending". The aggregate combines
-    map-side, so a key holding a third of all rows still reaches the shuffle as
-    one row per input partition.
+    ``row_number() = 1`` in recency order, which Spark plans as a group
+    limit applied inside each input partition before the shuffle and again
+    after it: a key holding a third of all rows reaches the shuffle as one
+    row per input partition.
     """
     keys = list(keys)
     timed = with_reading_time(df)
-    rest = _tie_break_columns(timed, keys)
-    best = F.max(F.struct(F.col(_RT), *[F.col(f"`{c}`") for c in rest])).alias("__best")
-    out = timed.groupBy(*keys).agg(best)
-    return out.select(*[F.col(f"`{c}`") if c in keys else F.col(f"__best.`{c}`").alias(c) for c in df.columns])
+    w = Window.partitionBy(*[F.col(f"`{k}`") for k in keys]).orderBy(*recency_order(timed, keys))
+    first = timed.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1)
+    return first.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def rank_by_recency(

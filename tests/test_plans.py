@@ -23,9 +23,9 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
-def test_latest_combines_before_the_shuffle(spark, small_dir):
+def test_latest_limits_before_the_shuffle(spark, small_dir):
     plan = plan_of(latest_per_key(read_history(spark, small_dir)))
-    assert "partial_max" in plan
+    assert len(re.findall(r"WindowGroupLimit \(", plan)) == 2
     assert len(re.findall(r"Exchange \(", plan)) == 1
 
 
