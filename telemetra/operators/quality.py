@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from telemetra.functions.truthy import all_truthy
 
-VERDICT_SCHEMA = "query string, passed boolean, reason string, first_row string"
-
-
 class CheckFailed(AssertionError):
     """A data-quality check did not pass."""
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from telemetra.operators import metrics as M
 from telemetra.schema import HISTORY_COLUMNS
 from telemetra.sources.workspace import new_workspace

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from telemetra.schema import HISTORY_SCHEMA, conform
@@ -114,14 +113,6 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def empty_history(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], HISTORY_SCHEMA)
-
-
-def lit_timestamp(value) -> "F.Column":
-    return F.lit(value).cast("timestamp")
-
-
 def register_tables(spark: SparkSession, tables_dir: str, database: str, names: list[str]) -> None:
     """Register each ``<name>.parquet`` of a table folder as ``database.name``.
 
