@@ -32,9 +32,10 @@ def write_metric(df: DataFrame, path: str, metric: str, mode: str = "append") ->
     """Write one metric frame (``vehicle_id, date, <metric>``).
 
     ``append`` adds every row, repeating groups already present (a table
-    written that way by daily runs holds one copy per run). ``replace_dates`` replaces every stored row whose date
-    (null included) occurs in ``df`` by ``df``'s rows, so a rerun gives the
-    same table. A table this function creates is partitioned by ``date``.
+    written that way by daily runs holds one copy per run). ``replace_dates``
+    replaces every stored row whose date (null included) occurs in ``df`` by
+    ``df``'s rows, so a rerun gives the same table. A table this function
+    creates is partitioned by ``date``.
     """
     out = df.select("vehicle_id", "date", F.col(metric).cast(METRIC_TYPES[metric]).alias(metric))
     if mode == "append":
