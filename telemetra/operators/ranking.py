@@ -86,11 +86,12 @@ def rank_within_sorted(
     adaptive execution or a lost executor does to the shuffle.
     """
     keys = list(keys)
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution may merge small adjacent
+    # ranges; merged ranges stay contiguous, and each row's partition id is
+    # written out with it, so the shifts below still line up.
+    spread = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        spread.sortWithinPartitions(*order)
         .withColumn(_PID, F.spark_partition_id())
     )
     out_schema = T.StructType(ranged.schema.fields + [T.StructField(rank_col, T.LongType(), False)])
