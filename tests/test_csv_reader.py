@@ -52,3 +52,12 @@ def test_daily_analytics_for_selected_dates(spark, small_dir, tmp_path):
     out = run_daily_analytics(history, dt.date(2024, 6, 3), str(tmp_path), dates=[day])
     assert {r["date"] for r in out.collect()} == {day}
     assert {r["metric"] for r in out.collect()} == {"avg_speed", "avg_temperature", "avg_tire_pressure"}
+
+
+def test_csv_reader_fails_on_a_malformed_row(spark, tmp_path):
+    from telemetra.schema import LANDING_HEADER
+
+    path = tmp_path / "bad.csv"
+    path.write_text(LANDING_HEADER + "\nv1,2024-06-03,0,1,1.0,2.0,220.0,fast,15.0,lean\n")
+    with pytest.raises(Exception):
+        read_readings(spark, str(path)).collect()
