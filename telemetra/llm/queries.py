@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import packing, personal_data, quality_rules, token_counts
+from telemetra.llm import packing, page_text, personal_data, quality_rules, token_counts, warc
+from telemetra.sources.workspace import new_workspace
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,16 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [personal_data.count_of(kind).alias(f"n_{kind}") for kind in personal_data.PATTERNS]
     digest = F.sha2(personal_data.shown(base), 256).alias("base_sha256")
     return found.select("document.doc_id", *counts, digest, personal_data.shown(F.col("spans")).alias("spans"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article text of every page."""
+    extracted = page_text.extract_text(_table(spark, tables_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page as read back from the archives it was written to."""
+    folder = new_workspace(spark, "page-archives")
+    manifest = warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
