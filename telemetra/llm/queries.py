@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import packing, page_text, personal_data, quality_rules, token_counts, warc
+from telemetra.llm import packing, page_text, personal_data, quality_rules, shingle_links, token_counts, warc
 from telemetra.sources.workspace import new_workspace
 
 
@@ -51,3 +51,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = new_workspace(spark, "page-archives")
     manifest = warc.write_archives(_table(spark, tables_dir, "pages"), folder)
     return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents grouped by 90 % overlap of their three-word shingles."""
+    return shingle_links.link_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
