@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import packing, page_text, personal_data, quality_rules, shingle_links, token_counts, warc
+from telemetra.llm import embedding_links, language_id, packing, page_text, personal_data, piece_encoding, quality_rules, shingle_links, token_counts, warc
+from telemetra.llm.bpe import tokenizer_path
 from telemetra.sources.workspace import new_workspace
 
 
@@ -18,6 +19,14 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, tables_dir, "documents"))
 
 
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = piece_encoding.decode_ids(piece_encoding.encode_texts(_table(spark, tables_dir, "documents"), model), model)
+    exact = F.col("decoded") == F.coalesce("text", F.lit(""))
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", exact.alias("decodes_to_text"))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text measures and the verdict of document and source rules."""
     return quality_rules.judge_documents(_table(spark, tables_dir, "documents")).select(
@@ -46,6 +55,11 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"), "n_shared_lines")
 
 
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate groups of the vectors of each label."""
+    return embedding_links.link_embeddings(_table(spark, tables_dir, "embeddings"), similarity=0.93)
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page as read back from the archives it was written to."""
     folder = new_workspace(spark, "page-archives")
@@ -53,6 +67,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warc.read_archives(manifest, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from training."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    field = language_id.train(docs.where(~held_out))
+    return language_id.identify_languages(docs.select("doc_id", held_out.alias("held_out"), "text"), field).drop("text")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by 90 % overlap of their three-word shingles."""
     return shingle_links.link_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)

@@ -224,3 +224,16 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     labelled = members.join(found.withColumnRenamed("id", "node"), "node", "left").select("doc_id", "n_shingles", alone.alias("label"))
     least = labelled.where("label IS NOT NULL").groupBy("label").agg(F.min("doc_id").alias("least"))
     return labelled.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates, with their columns as they
+    were: the smallest ``doc_id`` of each group stays, once. Rows without an id
+    stay."""
+    linked = link_documents(docs, width, percent)
+    dropped = materialize(linked.where("doc_id != component_id").select("doc_id").distinct(), "dropped-documents")
+    copies = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").drop("n")
+    copies = materialize(copies, "repeated-ids")
+    kept = docs.join(dropped, "doc_id", "left_anti")
+    single, repeated = kept.join(copies, "doc_id", "left_anti"), kept.join(copies, "doc_id", "left_semi")
+    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
