@@ -96,34 +96,57 @@ def _mix(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def candidate_links(sets: DataFrame, percent: int) -> DataFrame:
-    """``a, b``: each node linked to the smallest one it shares a signature with.
-    ``sets`` holds ``node, shingles``."""
+def sign_documents(shingled: DataFrame, percent: int) -> DataFrame:
+    """``doc_id, node, n_shingles, signatures`` of documents with ``doc_id, node,
+    shingles``. Of equal sets in one task only the first carries signatures; an
+    empty set has none."""
 
     def sign(batches):
         import pyarrow as pa
 
-        scheme, bands = Scheme(percent), []
+        scheme, bands, seen = Scheme(percent), [], set()
         for batch in batches:
-            values, offsets = batch.column(1).flatten().to_numpy().view(np.uint64), np.append(0, np.cumsum(batch.column(1).value_lengths()))
-            nodes, found = batch.column(0).to_numpy(), []
-            if not bands or bands[-1][1] < np.diff(offsets).max(initial=1):
-                bands = scheme.bands(int(np.diff(offsets).max(initial=1)))
+            values, sizes = batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(2).value_lengths().to_numpy()
+            offsets, found = np.append(0, np.cumsum(sizes)), []
+            if not bands or bands[-1][1] < sizes.max(initial=1):
+                bands = scheme.bands(int(sizes.max(initial=1)))
             highs = np.array([high for _, high in bands])
-            for start, end in zip(offsets, offsets[1:]):
+            for node, start, end in zip(batch.column(1).to_pylist(), offsets, offsets[1:]):
+                if start == end or node in seen:
+                    found.append(np.zeros(0, np.uint64))
+                    continue
+                seen.add(node)
                 band, own = int(np.searchsorted(highs, end - start)), values[start:end]
                 signed = [scheme.signatures(own, band, bands[band][1])]
                 low = bands[band][1] + 1  # the next band's first size
                 if 100 * (end - start) >= percent * low:
                     signed.append(scheme.signatures(own, band + 1, max(low, low * 10_000 // percent**2)))
                 found.append(np.concatenate(signed))
-            counts = [len(f) for f in found]
-            signatures = np.concatenate(found).view(np.int64) if found else np.array([], np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(signatures), pa.array(np.repeat(nodes, counts))], ["signature", "node"])
+            lengths = np.append(0, np.cumsum([len(f) for f in found]))
+            signatures = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), signatures], ["doc_id", "node", "n_shingles", "signatures"])
 
-    signed = sets.mapInArrow(sign, "signature bigint, node bigint")
+    return shingled.select("doc_id", "node", "shingles").mapInArrow(sign, "doc_id bigint, node bigint, n_shingles bigint, signatures array<bigint>")
+
+
+def candidate_links(signed: DataFrame) -> DataFrame:
+    """``a, b``: each node linked to the smallest one it shares a signature with."""
+    rows = signed.select("node", F.explode("signatures").alias("signature"))
     first = F.min("node").over(Window.partitionBy("signature").orderBy("node"))
-    return signed.select("node", first.alias("first")).where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    return rows.select("node", first.alias("first")).where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def likely_members(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``node`` may be in ``nodes``, before any shuffle.
+
+    ``nodes`` becomes a bitmap of 2**24 bits in at most 2**18 rows, which is
+    broadcast; with many more nodes it lets more rows pass, and loses none.
+    """
+    word, bit = F.shiftrightunsigned("node", 46), F.col("node").bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    bitmap = nodes.groupBy(word.alias("word")).agg(bits.alias("bits"))
+    met = F.call_function("shiftrightunsigned", F.col("bits"), bit).bitwiseAND(1) == 1
+    return rows.withColumn("word", word).join(F.broadcast(bitmap), "word").where(met).drop("word", "bits")
 
 
 def intersections(sets: list[np.ndarray]) -> np.ndarray:
@@ -208,15 +231,15 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     linked with nothing. Repeated rows are copies; an empty table gives no rows.
     """
     shingled = docs.select(F.col("doc_id").cast("bigint"), shingles_of(F.col("text").cast("string"), width).alias("shingles"))
-    shingled = shingled.select("doc_id", F.size("shingles").cast("bigint").alias("n_shingles"), F.xxhash64("shingles").alias("node"), "shingles")
-    members = materialize(shingled.drop("shingles"), "shingle-sets")
-    sets = shingled.where("n_shingles > 0").select("node", "shingles")
-    clusters = connected_components(candidate_links(sets, percent)).select(F.col("id").alias("node"), F.col("component").alias("cluster"))
+    shingled = shingled.select("doc_id", F.xxhash64("shingles").alias("node"), "shingles")
+    signed = materialize(sign_documents(shingled, percent), "signed-documents")
+    members = signed.drop("signatures")
+    clusters = connected_components(candidate_links(signed)).select(F.col("id").alias("node"), F.col("component").alias("cluster"))
     sizes = members.groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
     clusters = materialize(clusters.join(sizes, "node"), "candidate-clusters")
     units = materialize(comparison_units(clusters, percent), "comparison-units")
     # one document stands for all with the same set
-    chosen = shingled.join(clusters.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "shingles")
+    chosen = likely_members(shingled, clusters).join(clusters.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "shingles")
     compared = chosen.join(units, "node").select("unit", "node", "shingles")
     links = compared.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(_verify(percent), "a bigint, b bigint")
     found = materialize(connected_components(links), "linked-sets")
