@@ -235,11 +235,11 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     signed = materialize(sign_documents(shingled, percent), "signed-documents")
     members = signed.drop("signatures")
     clusters = connected_components(candidate_links(signed)).select(F.col("id").alias("node"), F.col("component").alias("cluster"))
-    sizes = members.groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("doc_id"))
+    sizes = members.groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("least"))
     clusters = materialize(clusters.join(sizes, "node"), "candidate-clusters")
     units = materialize(comparison_units(clusters, percent), "comparison-units")
     # one document stands for all with the same set
-    chosen = likely_members(shingled, clusters).join(clusters.select("node", "doc_id"), ["node", "doc_id"], "left_semi").dropDuplicates(["node"]).select("node", "shingles")
+    chosen = likely_members(shingled, clusters).join(clusters.select("node", "least"), "node").where(F.col("doc_id").eqNullSafe(F.col("least"))).dropDuplicates(["node"]).select("node", "shingles")
     compared = chosen.join(units, "node").select("unit", "node", "shingles")
     links = compared.repartition("unit").sortWithinPartitions("unit", "node").mapInArrow(_verify(percent), "a bigint, b bigint")
     found = materialize(connected_components(links), "linked-sets")
