@@ -106,5 +106,5 @@ def utc_instant(run_time: _dt.datetime) -> _dt.datetime:
 
 
 def run_id_of(run_time: _dt.datetime) -> int:
-    """The run's number ``yyyyMMddHH`` of its UTC start hour."""
-    return int(utc_instant(run_time).strftime("%Y%m%d%H"))
+    """The run's number: its UTC start time as ``yyyyMMddHHmmss``."""
+    return int(utc_instant(run_time).strftime("%Y%m%d%H%M%S"))

@@ -79,10 +79,10 @@ def sql_assertion(spark: SparkSession, tables_dir: str, sql: str = DEFAULT_CHECK
 
 def table_not_empty(spark: SparkSession, tables_dir: str, names=None) -> DataFrame:
     """For each named table: does it exist, and does it hold at least one row?"""
-    register_tables(spark, tables_dir, CATALOG_DATABASE, TELEMETRY_TABLES)
+    database = register_tables(spark, tables_dir, CATALOG_DATABASE, TELEMETRY_TABLES)
     names = names or TELEMETRY_TABLES + [ABSENT_TABLE]
-    qualified = table_row_counts(spark, [f"{CATALOG_DATABASE}.{n}" for n in names])
-    prefix_len = len(CATALOG_DATABASE) + 2
+    qualified = table_row_counts(spark, [f"{database}.{n}" for n in names])
+    prefix_len = len(database) + 2
     return qualified.withColumn("table_name", F.substring("table_name", prefix_len, 1 << 20))
 
 
@@ -93,8 +93,8 @@ def row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily gate over the history table registered in the catalog."""
-    register_tables(spark, tables_dir, CATALOG_DATABASE, ["readings"])
-    return check_not_empty(spark, f"{CATALOG_DATABASE}.readings")
+    database = register_tables(spark, tables_dir, CATALOG_DATABASE, ["readings"])
+    return check_not_empty(spark, f"{database}.readings")
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

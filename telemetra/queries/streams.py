@@ -15,7 +15,8 @@ from telemetra.schema import HISTORY_COLUMNS
 from telemetra.sources.workspace import new_workspace
 from telemetra.streaming import jobs as J
 
-READINGS_FILE = "readings.parquet"
+#: Matches the table as one file and as a folder of files.
+READINGS_PATTERN = "readings.parquet*"
 
 STREAM_DAILY_MEANS_SQL = """
 SELECT vehicle_id, date, avg(speed) AS avg_speed, avg(temperature) AS avg_temperature,
@@ -41,7 +42,7 @@ FROM readings GROUP BY date, hour
 
 
 def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.history_stream(spark, tables_dir, READINGS_FILE)
+    return J.history_stream(spark, f"{tables_dir.rstrip('/')}/{READINGS_PATTERN}")
 
 
 def _run(query) -> None:

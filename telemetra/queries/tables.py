@@ -42,8 +42,8 @@ FROM readings WHERE date IN (SELECT date FROM touched) GROUP BY vehicle_id, date
 
 def history_scan(spark: SparkSession, tables_dir: str, view: str = HISTORY_VIEW) -> DataFrame:
     """Read the history table by catalog name and expose it under ``view``."""
-    register_tables(spark, tables_dir, CATALOG_DATABASE, ["readings"])
-    read_table(spark, f"{CATALOG_DATABASE}.readings", view=view)
+    database = register_tables(spark, tables_dir, CATALOG_DATABASE, ["readings"])
+    read_table(spark, f"{database}.readings", view=view)
     return spark.table(view).select(*HISTORY_COLUMNS)
 
 

@@ -64,7 +64,7 @@ def _object_writer(root: str):
                     written.append(path)
                 out.write((line + "\n").encode("utf-8"))
         close()
-        yield pd.DataFrame({"path": written})
+        yield pd.DataFrame({"path": pd.Series(written, dtype="str")})
 
     return write
 

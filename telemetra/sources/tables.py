@@ -113,17 +113,19 @@ def _delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def register_tables(spark: SparkSession, tables_dir: str, database: str, names: list[str]) -> None:
-    """Register each ``<name>.parquet`` of a table folder as ``database.name``.
+def register_tables(spark: SparkSession, tables_dir: str, prefix: str, names: list[str]) -> str:
+    """Register each ``<name>.parquet`` of a table folder in a fresh database.
 
-    The tables are external: the catalog points at the files and nothing is
-    copied. An existing registration pointing elsewhere is replaced.
+    Returns the database's name, which starts with ``prefix``. The tables are
+    external: the catalog points at the files and nothing is copied. Existing
+    databases and tables are left alone; a table without a file stays absent.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    database = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE `{database}`")
     for name in names:
-        ident = f"`{database}`.`{name}`"
-        spark.sql(f"DROP TABLE IF EXISTS {ident}")
-        spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet")
+        if path_exists(spark, table_path(tables_dir, name)):
+            spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet")
+    return database
 
 
 def register_views(spark: SparkSession, tables_dir: str, names: list[str]) -> None:

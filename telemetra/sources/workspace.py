@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if current.isDefined():
         return current.get()
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not conf and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not conf:
         conf = tempfile.mkdtemp(prefix="telemetra-checkpoints-")
     sc.setCheckpointDir(conf)

@@ -87,3 +87,11 @@ def test_numeric_profile_matches_pandas(spark, odd_dir):
         assert math.isclose(out[c]["mean"], s.mean(), rel_tol=1e-9)
         assert math.isclose(out[c]["stddev"], s.std(ddof=1), rel_tol=1e-6)
         assert out[c]["min_value"] == s.min() and out[c]["max_value"] == s.max()
+
+
+def test_registering_tables_leaves_the_users_own_alone(spark, small_dir, tmp_path):
+    spark.sql("CREATE DATABASE IF NOT EXISTS telemetry")
+    spark.range(3).write.mode("overwrite").saveAsTable("telemetry.readings")
+    assert QU.daily_validation(spark, small_dir).first()["passed"]
+    assert QU.daily_validation(spark, str(tmp_path)).first()["reason"] == "missing"
+    assert spark.table("telemetry.readings").count() == 3
