@@ -44,9 +44,17 @@ def ingest_batch(
     archive: str | None = None,
     audit: str | None = None,
 ) -> None:
-    """Ingest one batch of listed objects; safe to repeat for the same id."""
+    """Ingest one batch of listed objects; safe to repeat for the same id.
+
+    A batch repeated after it was processed, whose objects may have moved by
+    then, only finishes archiving.
+    """
     spark = batch.sparkSession
     objects = batch.select("path", "size").dropDuplicates(["path"])
+    audit = audit or (f"{archive.rstrip('/')}.audit" if archive else None)
+    if path_exists(spark, f"{processed.rstrip('/')}/batch={batch_id}/_SUCCESS"):
+        _archive_loaded(spark, objects, batch_id, landing, processed, archive, audit)
+        return
     if path_exists(spark, processed):
         done = spark.read.parquet(processed).where(F.col("batch") != batch_id).select("path")
         objects = objects.join(done, "path", "left_anti")
@@ -73,12 +81,19 @@ def ingest_batch(
     write_batch(with_loaded_at(rows, _batch_time(spark)), history, f"stream-{batch_id}")
     overwrite_batch(status, processed, batch_id)
 
-    if archive:
-        loaded = objects.join(status.where(F.col("status") == "loaded").select("path"), "path")
-        archive_objects(loaded, landing, archive, None, audit or f"{archive.rstrip('/')}.audit")
+    _archive_loaded(spark, objects, batch_id, landing, processed, archive, audit)
     objects.unpersist()
 
 
+def _archive_loaded(
+    spark: SparkSession, objects: DataFrame, batch_id: int, landing: str, processed: str, archive: str | None, audit: str | None
+) -> None:
+    if archive:
+        done = spark.read.parquet(f"{processed.rstrip('/')}/batch={batch_id}")
+        loaded = objects.join(done.where(F.col("status") == "loaded").select("path"), "path")
+        archive_objects(loaded, landing, archive, None, audit)
+
+
 def _batch_time(spark: SparkSession):
     import datetime as _dt
 

@@ -21,7 +21,7 @@ from telemetra.operators.series import trips_from_points
 from telemetra.plans.latest import merge_latest
 from telemetra.queries.dedupe import dedupe_history
 from telemetra.schema import HISTORY_SCHEMA
-from telemetra.streaming.sinks import overwrite_batch, rewrite_partitions, staged_overwrite, upsert_partitioned
+from telemetra.streaming.sinks import in_partitions_of, overwrite_batch, rewrite_partitions, staged_overwrite, upsert_partitioned
 
 # Hash buckets that spread vehicles over the trip tables' partitions.
 TRIP_BUCKETS = 64
@@ -115,9 +115,8 @@ def start_metric_refresh(stream: DataFrame, sink_dir: str, checkpoint: str, avai
     def refresh(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         overwrite_batch(batch, seen, batch_id, "date")
-        dates = batch.select("date").distinct()
         arrived = spark.read.schema(HISTORY_SCHEMA).option("basePath", seen).parquet(seen)
-        rows = arrived.join(F.broadcast(dates), arrived["date"].eqNullSafe(dates["date"]), "left_semi")
+        rows = in_partitions_of(arrived, batch, "date")
         wide = M.daily_metrics(rows, M.ALL_METRICS).persist()
         _replace_dates(wide, f"{sink_dir}/daily_metrics")
         for name in M.ALL_METRICS:
@@ -214,14 +213,9 @@ def start_hourly_fleet_counts(stream: DataFrame, sink_dir: str, checkpoint: str,
         rewrite_partitions(triples, seen, "date", lambda df: df.distinct())
         per_hour = batch.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("n"))
         overwrite_batch(per_hour, logged, batch_id, "date")
-        dates = per_hour.select("date").distinct()
-
-        def touched(df: DataFrame) -> DataFrame:
-            return df.join(F.broadcast(dates), df["date"].eqNullSafe(dates["date"]), "left_semi")
-
-        all_counts = touched(spark.read.option("basePath", logged).parquet(logged))
+        all_counts = in_partitions_of(spark.read.option("basePath", logged).parquet(logged), batch, "date")
         readings = all_counts.groupBy("date", "hour").agg(F.sum("n").cast("long").alias("readings"))
-        vehicles = touched(spark.read.parquet(seen)).groupBy("date", "hour").agg(
+        vehicles = in_partitions_of(spark.read.parquet(seen), batch, "date").groupBy("date", "hour").agg(
             F.count("vehicle_id").alias("vehicles")
         )
         cond = [readings["date"].eqNullSafe(vehicles["date"]), readings["hour"].eqNullSafe(vehicles["hour"])]

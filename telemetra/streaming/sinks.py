@@ -44,6 +44,18 @@ def staged_overwrite(df: DataFrame, path: str, partition_col: str, rows_per_part
     _delete_path(spark, staged)
 
 
+def in_partitions_of(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:
+    """The stored rows in partitions that ``batch`` touches.
+
+    The touched values, one per day or bucket at most, become literals of the
+    filter, so Spark lists and reads only their folders.
+    """
+    touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    column = F.col(partition_col)
+    known = column.isin([v for v in touched if v is not None])
+    return stored.where(known | column.isNull() if None in touched else known)
+
+
 def rewrite_partitions(
     batch: DataFrame,
     path: str,
@@ -59,11 +71,7 @@ def rewrite_partitions(
     if not path_exists(spark, path):
         staged_overwrite(combine(batch), path, partition_col, rows_per_partition_bounded=False)
         return
-    touched = batch.select(partition_col).distinct()
-    stored = spark.read.parquet(path)
-    stored = stored.join(
-        F.broadcast(touched), stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-    )
+    stored = in_partitions_of(spark.read.parquet(path), batch, partition_col)
     merged = combine(stored.unionByName(batch, allowMissingColumns=False))
     staged_overwrite(merged, path, partition_col, rows_per_partition_bounded=False)
 
@@ -79,11 +87,7 @@ def upsert_partitioned(updates: DataFrame, path: str, keys: Sequence[str], parti
     if not path_exists(spark, path):
         staged_overwrite(updates, path, partition_col)
         return
-    touched = updates.select(partition_col).distinct()
-    stored = spark.read.parquet(path)
-    stored = stored.join(
-        F.broadcast(touched), stored[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-    )
+    stored = in_partitions_of(spark.read.parquet(path), updates, partition_col)
     new_keys = updates.select(*[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)])
     cond = [stored[k].eqNullSafe(new_keys[f"__k_{i}"]) for i, k in enumerate(keys)]
     kept = stored.join(new_keys, cond, "left_anti")
