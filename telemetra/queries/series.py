@@ -243,7 +243,8 @@ def speed_zscore_outliers(spark: SparkSession, tables_dir: str, z: float = DEFAU
     them back is an equi-join on the vehicle, where adaptive execution splits
     the partition of a vehicle that holds a large share of the rows.
     """
-    h = read_history(spark, tables_dir).where(F.col("speed").isNotNull() & F.col("vehicle_id").isNotNull())
+    measured = F.col("speed").isNotNull() & ~F.isnan("speed")
+    h = read_history(spark, tables_dir).where(measured & F.col("vehicle_id").isNotNull())
     stats = h.groupBy("vehicle_id").agg(F.avg("speed").alias("__m"), F.stddev_pop("speed").alias("__sd"))
     joined = h.join(stats.where(F.col("__sd") > 0), "vehicle_id")
     score = (F.col("speed") - F.col("__m")) / F.col("__sd")
