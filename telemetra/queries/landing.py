@@ -223,3 +223,26 @@ def archive_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
         arch.select("archive_key"), keyed["__key"] == arch["archive_key"], "left_anti"
     ).select(F.lit("run_only").alias("side"), "path", F.col("stamp").alias("run_stamp"))
     return archive_only.unionByName(run_only)
+
+
+ARCHIVE_SIZE_RECONCILE_SQL = """
+SELECT a.archive_key, a.source_path, a.size AS archived_size, l.size AS listed_size,
+       a.size = l.size AS sizes_equal, l.size - a.size AS missing_bytes
+FROM archived_files a LEFT JOIN run_listings l ON l.run_stamp = a.run_stamp AND l.path = a.source_path
+"""
+
+
+def archive_size_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every archived object against the one its run listed, to find cut moves."""
+    listed = read_parquet_table(spark, tables_dir, "run_listings").select(
+        "run_stamp", F.col("path").alias("source_path"), F.col("size").alias("listed_size")
+    )
+    archived = read_parquet_table(spark, tables_dir, "archived_files").withColumnRenamed("size", "archived_size")
+    return archived.join(listed, ["run_stamp", "source_path"], "left").select(
+        "archive_key",
+        "source_path",
+        "archived_size",
+        "listed_size",
+        (F.col("archived_size") == F.col("listed_size")).alias("sizes_equal"),
+        (F.col("listed_size") - F.col("archived_size")).alias("missing_bytes"),
+    )

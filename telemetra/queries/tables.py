@@ -11,6 +11,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.functions.text import normal_form
 from telemetra.functions.timefns import utc_instant
 from telemetra.operators import metrics as M
 from telemetra.operators.snapshot import latest_per_key
@@ -113,3 +114,19 @@ def history_csv_roundtrip(spark: SparkSession, tables_dir: str, root: str | None
     listing = list_landing(spark, root)
     return scan_readings(read_landing_lines(spark, root, listing), strict=True)
 
+
+def vehicle_id_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """History with every vehicle id trimmed and lower-cased, and its daily metrics.
+
+    Writes ``history`` and one table per daily metric under ``target``, so a
+    vehicle reported under several spellings has one row per day.
+    """
+    target = target or new_workspace(spark, "vehicle-id-repair")
+    history = read_history(spark, tables_dir)
+    replace_table(history.withColumn("vehicle_id", normal_form(F.col("vehicle_id"))), f"{target}/history")
+    repaired = spark.read.parquet(f"{target}/history").select(*HISTORY_COLUMNS)
+    replace_table(M.daily_metrics(repaired, M.ALL_METRICS), f"{target}/daily_metrics")
+    daily = spark.read.parquet(f"{target}/daily_metrics")
+    for metric in M.ALL_METRICS:
+        replace_table(daily.select(*M.GROUP_KEYS, metric), metric_table_path(target, metric))
+    return repaired

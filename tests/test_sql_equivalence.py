@@ -44,6 +44,7 @@ CASES = [
     ("landing_archive_reconcile", L.landing_archive_reconcile, L.LANDING_ARCHIVE_RECONCILE_SQL),
     ("run_manifest_status", L.run_manifest_status, L.RUN_MANIFEST_STATUS_SQL),
     ("archive_audit", L.archive_audit, L.ARCHIVE_AUDIT_SQL),
+    ("archive_size_reconcile", L.archive_size_reconcile, L.ARCHIVE_SIZE_RECONCILE_SQL),
     ("all_truthy", QU.all_truthy, QU.ALL_TRUTHY_SQL),
     ("row_count", QU.row_count, QU.ROW_COUNT_SQL),
     ("daily_validation", QU.daily_validation, QU.DAILY_VALIDATION_SQL),
