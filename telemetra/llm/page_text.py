@@ -1,21 +1,24 @@
 """Main text of web pages.
 
-Markup tells most of a page apart: an ``article`` or ``main`` element holds the
-text; menus, footers, adverts, forms and the like are left out. What neither
-says is settled by differencing: within a host, each page is compared with the
-page nearest to it by URL path, their lines are aligned by longest common
+Differencing decides which lines are a page's own: within a host, each page is
+compared with the nearest page by URL path, their lines are aligned by longest common
 subsequence, and lines both pages have are the site's, not the page's.
 
-Lines inside an article are never deleted, since articles of one site may
-quote the same passage.
+Markup supports this. Menus, footers, adverts, forms and the like are left out
+even where each page has its own. Lines of an ``article`` or ``main`` element
+that holds most of the page's own text are never deleted, since articles of one
+site may quote the same passage; other such elements, teasers or comments say,
+are lines like all others.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from bisect import bisect_left
 from collections import defaultdict
 from html import unescape
+from tempfile import SpooledTemporaryFile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,21 +37,22 @@ MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 SPACED = {"br", "td", "th"}
+#: Bytes of pages kept in memory until a page with other content comes.
+WAITING = 1 << 26
 
 
-def blocks_of(html: str) -> tuple[list[str], list[str], bool]:
-    """Text blocks of a page: those of its main part and the undecided ones
-    outside; and whether it has a main part at all."""
-    main: list[str] = []
-    other: list[str] = []
+def blocks_of(html: str) -> tuple[list[str], list[bool]]:
+    """Text blocks of a page, and which of them are in an article."""
+    blocks: list[tuple] = []  # text, in an article, left-out elements around it, article if it reaches through all of them
     text: list[str] = []
-    inside, skipping, depth, has_main, at = 0, "", 0, False, 0
+    around: list[list] = []  # open left-out elements: tag, depth, number, articles open around it
+    inside, articles, numbers, skipping, depth, at = 0, 0, 0, "", 0, 0
 
     def flush():
         block = " ".join("".join(text).split())
         text.clear()
         if block:
-            (main if inside else other).append(block)
+            blocks.append((block, inside > 0, tuple(e[2] for e in around), articles if all(inside > e[3] for e in around) else 0))
 
     for token in TOKEN.finditer(html):
         if not skipping and token.start() > at:
@@ -57,12 +61,13 @@ def blocks_of(html: str) -> tuple[list[str], list[str], bool]:
         if not token[3]:
             continue
         closing, tag = token[2], token[3].lower()
-        if skipping:
+        if skipping and (closing or tag not in MAIN):
             if tag == skipping:
                 depth += -1 if closing else 1
                 if not depth:
                     skipping = ""
             continue
+        skipping = ""
         if tag in INLINE:
             if not closing and tag not in VOID and token[4] and _is_left_out(token[4]):
                 skipping, depth = tag, 1
@@ -71,15 +76,23 @@ def blocks_of(html: str) -> tuple[list[str], list[str], bool]:
             text.append(" ")
             continue
         flush()
+        for place, element in enumerate(around):
+            if element[0] == tag:
+                element[1] += -1 if closing else 1
+                if not element[1]:
+                    del around[place:]
+                    break
         if tag in MAIN:
-            has_main = True
             inside = max(0, inside + (-1 if closing else 1))
+            articles += not closing
         elif not closing and tag not in VOID and tag not in ("html", "body") and (tag in LEFT_OUT or _is_left_out(token[4])):
-            skipping, depth = tag, 1
+            numbers += 1
+            around.append([tag, 1, numbers, inside])
     if not skipping:
         text.append(unescape(html[at:]))
     flush()
-    return main, other, has_main
+    chosen = [b for b in blocks if not b[2]]
+    return [b[0] for b in chosen], [b[1] for b in chosen]
 
 
 def _is_left_out(attributes: str) -> bool:
@@ -113,38 +126,70 @@ def _common_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def own_text(lines: list[str], in_article: list[bool], near: list[str] | None) -> tuple[str, int]:
+    """Text of a page compared with the lines of another, and how many lines
+    were deleted as shared. Without another page, an article with most of the
+    text is taken for all of it."""
+    shared = shared_lines(lines, near) if near else set()
+    article = sum(len(line) for line, inside in zip(lines, in_article) if inside)
+    rest = sum(len(line) for i, line in enumerate(lines) if not in_article[i] and i not in shared)
+    if article > rest:
+        shared = {i for i in shared if not in_article[i]}
+        if not near:
+            lines = [line for line, inside in zip(lines, in_article) if inside]
+    return "\n".join(line for i, line in enumerate(lines) if i not in shared), len(shared)
+
+
+def _texts(pages):
+    """Texts of pages sorted by host and path, each compared with the nearer of
+    its two neighbours."""
+    before = first = last = waiting = None
+
+    def compared(after):
+        waiting.seek(0)
+        for _ in range(count):
+            page_id, url, host, path, lines, in_article = pickle.load(waiting)
+            near = max((p for p in (before, after) if p), key=lambda p: _common_prefix(p[3], path), default=None)
+            yield page_id, url, *own_text(lines, in_article, near and near[4])
+        waiting.close()
+
+    for page in pages:
+        host, lines = page[2], page[4]
+        if not host or not lines:
+            yield page[0], page[1], *own_text(lines, page[5], None)
+            continue
+        same_host = first is not None and first[2] == host
+        if waiting:
+            yield from compared(page if same_host else None)
+        before, first = last if same_host else None, page
+        waiting, count = SpooledTemporaryFile(WAITING), 0
+        pickle.dump(page, waiting)
+        last, count = page, count + 1
+    if waiting:
+        yield from compared(None)
+
+
 def _extract(batches):
-    """Pages sorted by host and path to their texts, each compared with the
-    nearer of its two neighbours."""
     import pyarrow as pa
 
-    def text_of(page, before, after):
-        _, _, host, path, main, other, has_main = page
-        near = [p for p in (before, after) if p and host and p[2] == host]
-        kept, shared = other, set()
-        if near:
-            nearest = max(near, key=lambda p: _common_prefix(p[3], path))
-            shared = shared_lines(other, nearest[5])
-            kept = [line for i, line in enumerate(other) if i not in shared]
-        return "\n".join(main if has_main else kept), len(shared)
+    def parsed():
+        for batch in batches:
+            for page_id, url, html, host, path in zip(*(batch.column(i) for i in range(5))):
+                yield page_id.as_py(), url.as_py(), host.as_py(), path.as_py() or "", *blocks_of(html.as_py() or "")
 
     def emit(rows):
-        columns = list(zip(*rows))
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64()]
-        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["page_id", "url", "text", "n_shared_lines"])
-
-    before = page = None
-    for batch in batches:
-        rows = []
-        for page_id, url, html, host, path in zip(*(batch.column(i) for i in range(5))):
-            after = (page_id.as_py(), url.as_py(), host.as_py(), path.as_py() or "", *blocks_of(html.as_py() or ""))
-            if page:
-                rows.append((page[0], page[1], *text_of(page, before, after)))
-            before, page = page, after
-        if rows:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["page_id", "url", "text", "n_shared_lines"])
+
+    rows, size = [], 0
+    for row in _texts(parsed()):
+        rows.append(row)
+        size += len(row[2])
+        if len(rows) == 1000 or size > 1 << 24:
             yield emit(rows)
-    if page:
-        yield emit([(page[0], page[1], *text_of(page, before, None))])
+            rows, size = [], 0
+    if rows:
+        yield emit(rows)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

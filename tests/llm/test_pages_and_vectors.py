@@ -21,6 +21,20 @@ def test_main_text_of_pages(spark):
     assert got[1].endswith("First & only text") and got[2].endswith("Second text")
 
 
+def texts_of(spark, pages):
+    rows = [(i, url, html) for i, (url, html) in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1)).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_body_beside_an_article_is_kept(spark):
+    page = "<div>Home</div><div><p>The long story number {0} of the day</p><p>and how it ended, part {0}</p></div><article>Read on</article>"
+    story = "The long story number {0} of the day\nand how it ended, part {0}"
+    assert texts_of(spark, [(f"http://a.org/{i}", page.format(i)) for i in (1, 2)]) == [story.format(1), story.format(2)]
+    quoting = "<div>Home</div><article><p>A passage that both of them quote</p><p>Comment {}</p></article>"
+    assert texts_of(spark, [(f"http://a.org/{i}", quoting.format(i)) for i in (1, 2)]) == [f"A passage that both of them quote\nComment {i}" for i in (1, 2)]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = ["<p>same</p>", None, "<p>same</p>", "", "<p>é\r\n\r\nx</p>", "long " * 3000]
     frame = spark.createDataFrame([(i, f"http://a.org/{i} b", p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
