@@ -1,8 +1,10 @@
 """Main text of web pages.
 
 Differencing decides which lines are a page's own: within a host, each page is
-compared with the nearest page by URL path, their lines are aligned by longest common
-subsequence, and lines both pages have are the site's, not the page's.
+compared with the nearest page by URL path that has other content, their lines
+are aligned by longest common subsequence, and lines both pages have are the
+site's, not the page's. Copies of a page say nothing about it and are passed
+over.
 
 Markup supports this. Menus, footers, adverts, forms and the like are left out
 even where each page has its own. Lines of an ``article`` or ``main`` element
@@ -16,7 +18,7 @@ from __future__ import annotations
 import pickle
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from tempfile import SpooledTemporaryFile
 
@@ -37,6 +39,8 @@ MAIN = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr img".split())
 SPACED = {"br", "td", "th"}
+#: Share of the lines and of the characters that copies of a page have in common.
+COPY = 0.9
 #: Bytes of pages kept in memory until a page with other content comes.
 WAITING = 1 << 26
 
@@ -126,6 +130,15 @@ def _common_prefix(a: str, b: str) -> int:
     return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
 
 
+def are_copies(one: list[str], other: list[str]) -> bool:
+    """Whether two pages have nearly all their lines in common."""
+    if one == other:
+        return True
+    common = (Counter(one) & Counter(other)).elements()
+    sizes = [len(line) for line in common]
+    return len(sizes) >= COPY * max(len(one), len(other)) and sum(sizes) >= COPY * max(sum(map(len, one)), sum(map(len, other)))
+
+
 def own_text(lines: list[str], in_article: list[bool], near: list[str] | None) -> tuple[str, int]:
     """Text of a page compared with the lines of another, and how many lines
     were deleted as shared. Without another page, an article with most of the
@@ -142,7 +155,7 @@ def own_text(lines: list[str], in_article: list[bool], near: list[str] | None) -
 
 def _texts(pages):
     """Texts of pages sorted by host and path, each compared with the nearer of
-    its two neighbours."""
+    the two pages around its run of copies."""
     before = first = last = waiting = None
 
     def compared(after):
@@ -159,10 +172,11 @@ def _texts(pages):
             yield page[0], page[1], *own_text(lines, page[5], None)
             continue
         same_host = first is not None and first[2] == host
-        if waiting:
-            yield from compared(page if same_host else None)
-        before, first = last if same_host else None, page
-        waiting, count = SpooledTemporaryFile(WAITING), 0
+        if not same_host or not are_copies(first[4], lines):
+            if waiting:
+                yield from compared(page if same_host else None)
+            before, first = last if same_host else None, page
+            waiting, count = SpooledTemporaryFile(WAITING), 0
         pickle.dump(page, waiting)
         last, count = page, count + 1
     if waiting:
@@ -198,8 +212,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Blocks of text are joined by a line feed, white space inside a block is one
     space. A page without main text, or a null one, gives an empty text. Pages
     are sorted by host and path over all tasks, so a large host is spread; at
-    the edge of a task's share a page has one neighbour instead of two. Pages
-    without a URL are compared with none.
+    the edge of a task's share a page has one neighbour instead of two, and copies
+    that fill a whole share have none, so they keep all their lines. Pages without
+    a URL are compared with none.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#]+)", 1))
     path = F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^:]*://[^/?#]*([^?#]*)", 1)

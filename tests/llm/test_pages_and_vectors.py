@@ -35,6 +35,14 @@ def test_body_beside_an_article_is_kept(spark):
     assert texts_of(spark, [(f"http://a.org/{i}", quoting.format(i)) for i in (1, 2)]) == [f"A passage that both of them quote\nComment {i}" for i in (1, 2)]
 
 
+def test_copies_are_compared_with_other_pages(spark):
+    page = "<div>Home</div><p>All of the text that {} has</p><p>and its second line, {}</p>"
+    copies = [(f"http://a.org/b{i:03}", page.format("one", "one")) for i in range(100)]
+    got = texts_of(spark, [("http://a.org/a", page.format("another", "another")), *copies, copies[0]])
+    assert got == [f"All of the text that {x} has\nand its second line, {x}" for x in ["another"] + ["one"] * 101]
+    assert texts_of(spark, copies[:3]) == ["Home\nAll of the text that one has\nand its second line, one"] * 3
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = ["<p>same</p>", None, "<p>same</p>", "", "<p>é\r\n\r\nx</p>", "long " * 3000]
     frame = spark.createDataFrame([(i, f"http://a.org/{i} b", p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
