@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg)\b.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 #: Elements that hold no main text.
 LEFT_OUT = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "select", "iframe", "object"}
-#: Words in class, id or role that mark a part as none of the main text.
+#: Whole names in class, id or role that mark a part as none of the main text.
 LEFT_OUT_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|nav|navbar|navigation"
-    r"|newsletter|notice|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|\s)(?:ad|ads|advert|advertisement|banner|breadcrumbs?|comments?|cookies?|consent|disclaimer|footer|header|menu|nav|navbar|navigation"
+    r"|newsletter|notice|popup|promo|related|search|share|sharing|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|\s)",
     re.I,
 )
 NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -46,7 +46,11 @@ WAITING = 1 << 26
 
 
 def blocks_of(html: str) -> tuple[list[str], list[bool]]:
-    """Text blocks of a page, and which of them are in an article."""
+    """Text blocks of a page, and which of them are in an article.
+
+    A left-out element stays if an article in it is longer than all the text
+    that would be left without it.
+    """
     blocks: list[tuple] = []  # text, in an article, left-out elements around it, article if it reaches through all of them
     text: list[str] = []
     around: list[list] = []  # open left-out elements: tag, depth, number, articles open around it
@@ -95,7 +99,14 @@ def blocks_of(html: str) -> tuple[list[str], list[bool]]:
     if not skipping:
         text.append(unescape(html[at:]))
     flush()
-    chosen = [b for b in blocks if not b[2]]
+    hidden: Counter = Counter()
+    for block, _, elements, article in blocks:
+        if elements and article:
+            hidden[elements, article] += len(block)
+    (kept, _), longest = max(hidden.items(), key=lambda h: h[1], default=(((), 0), 0))
+    if longest <= sum(len(b[0]) for b in blocks if not b[2]):
+        kept = ()
+    chosen = [b for b in blocks if set(b[2]) <= set(kept)]
     return [b[0] for b in chosen], [b[1] for b in chosen]
 
 

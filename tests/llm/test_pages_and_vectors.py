@@ -43,6 +43,14 @@ def test_copies_are_compared_with_other_pages(spark):
     assert texts_of(spark, copies[:3]) == ["Home\nAll of the text that one has\nand its second line, one"] * 3
 
 
+def test_elements_around_the_article_are_kept(spark):
+    article = "<article><p>The text</p><div class='sidebar'>More</div></article>"
+    for start, end in [("<div class='content has-sidebar'>", "</div>"), ("<div class='no-sidebar'>", "</div>"), ("<form id='search'>", "</form>"), ("<main><div class='widget'>", "</div></main>"), ("<span class='share'>", "</span>")]:
+        assert texts_of(spark, [("http://a.org/", f"<nav>Home</nav>{start}{article}{end}<div class='wide sidebar'>Links</div>")]) == ["The text"]
+    comments = "<div><p>A story longer than what is said of it</p></div><div class='comments'><article>Well said</article></div>"
+    assert texts_of(spark, [("http://a.org/", comments)]) == ["A story longer than what is said of it"]
+
+
 def test_archives_return_every_page(spark, tmp_path):
     pages = ["<p>same</p>", None, "<p>same</p>", "", "<p>é\r\n\r\nx</p>", "long " * 3000]
     frame = spark.createDataFrame([(i, f"http://a.org/{i} b", p) for i, p in enumerate(pages)], "page_id bigint, url string, html string")
