@@ -7,10 +7,10 @@ share of the entity's information content that seeing the term supplies,
 
     (log p(entity | term) - log p(entity)) / -log p(entity),
 
-with probabilities from the contexts in which they occur together. Above
+with probabilities from the texts in which they occur near each other. Above
 ``remove_at`` a term is removed, above ``generalise_at`` it is replaced by its
-kind. Texts that open alike are taken for versions of one text: they give one
-context per entity, so copies are no evidence.
+kind. Equal texts count as one everywhere, and a term needs texts that
+are no near-copies of one another, so copies are no evidence.
 
 Everything runs as Spark column expressions.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.quality_rules import let, words_of
+from telemetra.llm.shingle_links import shingles_of
 from telemetra.sources.workspace import materialize
 
 #: Patterns by kind, in report order. Possessive repeats and the look-behinds
@@ -33,6 +34,8 @@ PATTERNS = {
 }
 KINDS = [*PATTERNS, "remove", "generalise"]
 SPAN = "array<struct<kind:int,start:int,end:int>>"
+#: Shingle hashes by which near-copies are told.
+SKETCH = 64
 
 
 def _digits(match: Column) -> Column:
@@ -81,19 +84,34 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
-def disclosing_terms(mentions: DataFrame, texts: DataFrame, min_contexts: int, generalise_at: float) -> DataFrame:
+def weighted_texts(docs: DataFrame) -> DataFrame:
+    """``text_key, text, weight`` of every text; the weights of equal texts add
+    up to one, so sums of them count different texts."""
+    texts = docs.where(F.col("text").isNotNull()).select(text_key("text").alias("text_key"), "text")
+    copies = materialize(texts.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1"), "text-copies")
+    return texts.join(copies, "text_key", "left").select("text_key", "text", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
+
+
+def near_terms() -> Column:
+    """Different pairs of an ``entity`` and a ``term`` near it in ``mentions``."""
+    pairs = lambda m: F.transform(m["context"], lambda term: F.struct(m["entity"].alias("entity"), term.alias("term")))
+    return F.array_distinct(F.flatten(F.transform("mentions", pairs)))
+
+
+def disclosing_terms(found: DataFrame, texts: DataFrame, min_contexts: int, generalise_at: float) -> DataFrame:
     """``entity, term, disclosure`` of the terms that reveal an entity.
 
-    ``mentions`` holds ``entity, context`` (words around a mention) and the
-    text's ``opening``, ``texts`` the whole corpus as ``text``. A term counts with an entity in at least
-    ``min_contexts`` different contexts.
+    ``found`` holds the ``mentions`` of each text (``entity`` and ``context``, the
+    words around it), ``texts`` the whole corpus as ``text``, both with the
+    text's ``weight``. A term counts with an entity if it is near it in at least
+    ``min_contexts`` different texts.
     """
-    contexts = mentions.groupBy("entity", "opening").agg(F.min("context").alias("context"))
-    support = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_contexts)
-    shared = contexts.select("entity", F.explode(F.array_distinct("context")).alias("term")).groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    shared = materialize(shared.where(F.col("n_both") >= min_contexts).join(support, "entity"), "entity-terms")
-    frequencies = texts.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    corpus = texts.agg(F.count("*")).first()[0]
+    different = F.round(F.sum("weight")).cast("bigint")
+    support = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"), "weight").groupBy("entity").agg(different.alias("n_entity"))
+    shared = found.select(F.explode(near_terms()).alias("pair"), "weight").groupBy("pair.entity", "pair.term").agg(different.alias("n_both"))
+    shared = materialize(shared.where(F.col("n_both") >= min_contexts).join(support.where(F.col("n_entity") >= min_contexts), "entity"), "entity-terms")
+    frequencies = texts.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("term"), "weight").groupBy("term").agg(different.alias("n_term"))
+    corpus = texts.agg(different).first()[0] or 0
     p_entity = F.col("n_entity") / F.lit(float(max(corpus, 2)))
     p_given = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
     disclosure = F.when(p_entity < 1, (F.log(p_given) - F.log(p_entity)) / -F.log(p_entity)).otherwise(F.lit(0.0))
@@ -101,10 +119,37 @@ def disclosing_terms(mentions: DataFrame, texts: DataFrame, min_contexts: int, g
     return known.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= generalise_at)
 
 
+def unlike(sketches: Column, enough: int) -> Column:
+    """Up to ``enough`` of the ``sketches`` (smallest shingle hashes of texts) that
+    share less than 80 % with one another."""
+
+    def alike(a: Column, b: Column) -> Column:
+        least = F.slice(F.array_sort(F.array_union(a, b)), 1, SKETCH)
+        return F.size(F.array_intersect(F.array_intersect(a, b), least)) >= 0.8 * F.size(least)
+
+    def step(chosen: Column, sketch: Column) -> Column:
+        return F.when((F.size(chosen) >= enough) | F.exists(chosen, lambda c: alike(c, sketch)), chosen).otherwise(F.array_append(chosen, sketch))
+
+    return F.aggregate(sketches, F.array().cast("array<array<bigint>>"), step)
+
+
+def without_near_copies(terms: DataFrame, found: DataFrame, min_contexts: int) -> DataFrame:
+    """The ``terms`` that are near their entity in ``min_contexts`` texts which are
+    no near-copies of one another."""
+    pairs = found.select("text_key", F.explode(near_terms()).alias("pair")).select("text_key", "pair.*")
+    pairs = materialize(pairs.join(terms.select("entity", "term"), ["entity", "term"]).distinct(), "term-texts")
+    sketch = F.slice(shingles_of(F.col("text"), 5), 1, SKETCH).cast("array<bigint>")
+    sketches = found.join(pairs.select("text_key").distinct(), "text_key", "left_semi").select("text_key", sketch.alias("sketch")).distinct()
+    part = F.pmod(F.xxhash64("text_key"), F.lit(64)).alias("part")
+    parts = pairs.join(sketches, "text_key").groupBy("entity", "term", part).agg(unlike(F.collect_set("sketch"), min_contexts).alias("sketches"))
+    different = parts.groupBy("entity", "term").agg(unlike(F.flatten(F.collect_list("sketches")), min_contexts).alias("sketches"))
+    return terms.join(different.where(F.size("sketches") >= min_contexts), ["entity", "term"], "left_semi")
+
+
 def term_spans(docs: DataFrame, window: int = 8, min_contexts: int = 3, generalise_at: float = 0.7, remove_at: float = 0.9) -> DataFrame:
     """``text_key, term_spans`` for the texts holding terms that disclose an
     entity they mention. Equal texts have one row."""
-    texts = docs.select("text").where(F.col("text").isNotNull())
+    texts = weighted_texts(docs)
 
     def mention(text: Column, span: Column) -> Column:
         before = words_of(F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] - 24 * window + 1), F.least(span["start"], F.lit(24 * window)))))
@@ -113,11 +158,11 @@ def term_spans(docs: DataFrame, window: int = 8, min_contexts: int = 3, generali
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
         return F.struct(value.alias("entity"), F.filter(near, lambda w: w.rlike(r"^\p{L}[\p{L}\p{M}'-]+$")).alias("context"))
 
-    found = texts.select("text", pattern_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    found = found.select(text_key("text").alias("text_key"), "text", F.transform("spans", lambda s: mention(F.col("text"), s)).alias("mentions"))
+    found = texts.withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
+    found = found.select("text_key", "text", "weight", F.transform("spans", lambda s: mention(F.col("text"), s)).alias("mentions"))
     found = materialize(found, "personal-mentions")
-    mentions = found.select(F.explode("mentions").alias("m"), F.left("text", F.lit(40)).alias("opening")).select("m.*", "opening")
-    terms = materialize(disclosing_terms(mentions, texts, min_contexts, generalise_at), "disclosing-terms")
+    terms = materialize(disclosing_terms(found, texts, min_contexts, generalise_at), "likely-terms")
+    terms = materialize(without_near_copies(terms, found, min_contexts), "disclosing-terms")
     by_text = found.select("text_key", F.explode("mentions.entity").alias("entity")).join(terms, "entity")
     by_text = by_text.groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
     spelled = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}'-])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}\p{M}'-])"))

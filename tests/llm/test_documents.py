@@ -100,6 +100,18 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, docs, nothing):
     assert personal_data.sanitise(nothing).isEmpty()
 
 
+def test_revealing_terms_are_counted_over_different_texts(spark):
+    # made-up people; all texts open alike, and one of them has many copies
+    opening = "a long and common opening that all of the letters here have"
+    rows = [f"{opening} {i}: ask jane@example.org first. {'so it goes on ' * 8} {i} zeppelin jane@example.org" for i in range(3)]
+    rows += [rows[0]] * 200 + [f"{opening} {i}: ask bob{i}@example.org" for i in range(60)]
+    rows += [f"{' '.join(f'word{n}' for n in range(80))} gondola ann@example.org {i}" for i in range(50)]
+    docs = spark.createDataFrame([(i, t, "s", None, 0, "") for i, t in enumerate(rows)], SCHEMA)
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitise(docs).collect()}
+    assert not any("zeppelin" in clean[i] for i in range(203))
+    assert clean[len(rows) - 1] .endswith("gondola [email] 49")
+
+
 def test_languages_on_held_out_texts(spark, docs, nothing):
     words = {"en": "the house and water with little children playing".split(), "de": "das haus und wasser mit kleinen kindern spielend".split()}
     chance = np.random.default_rng(0)
