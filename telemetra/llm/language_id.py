@@ -249,10 +249,15 @@ def identify_languages(docs: DataFrame, field: WordField, batch_chars: int = 8_0
     return docs.mapInArrow(label, f"{fields}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, min_score: float = 0.4) -> DataFrame:
+def keep_identified(docs: DataFrame, min_score: float = 0.4, field: WordField | None = None) -> DataFrame:
     """The rows of ``docs`` whose text is in a language, with their columns as
     they were: those without a letter go, and those of which no language has
-    ``min_score`` of the words. The field is trained on the rows' own ``lang``.
+    ``min_score`` of the words. Without a ``field``, one is trained on the rows'
+    own ``lang``; if that teaches no language, texts cannot be judged, which is
+    an error.
     """
-    labelled = identify_languages(docs.select("text", F.struct("*").alias("document")), train(docs))
+    field = field or train(docs)
+    if not field.labels and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no text has a language in lang: pass a field trained on labelled texts")
+    labelled = identify_languages(docs.select("text", F.struct("*").alias("document")), field)
     return labelled.where((F.col("lang_pred") != UNDECIDED) & (F.col("score") >= min_score)).select("document.*")

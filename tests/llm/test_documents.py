@@ -128,6 +128,16 @@ def test_languages_on_held_out_texts(spark, docs, nothing):
     assert {r["lang_pred"] for r in language_id.identify_languages(docs, language_id.train(nothing)).collect()} == {"und"}
 
 
+def test_unlabelled_texts_need_a_trained_field(spark, docs, nothing):
+    with pytest.raises(ValueError, match="trained on labelled texts"):
+        language_id.keep_identified(docs)
+    labelled = [(i, text, None, lang, 0, "") for i, (lang, text) in enumerate([("en", "the house and the water"), ("de", "das haus und das wasser")] * 5)]
+    field = language_id.train(spark.createDataFrame(labelled, SCHEMA), words=2000)
+    asked = spark.createDataFrame([(0, "the water and the house", None, None, 0, ""), (1, "123", None, None, 0, "")], SCHEMA)
+    assert [r["doc_id"] for r in language_id.keep_identified(asked, field=field).collect()] == [0]
+    assert language_id.keep_identified(nothing).isEmpty()
+
+
 def test_forward_backward_equals_all_paths():
     import itertools
 
