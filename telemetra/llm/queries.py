@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.llm import embedding_links, language_id, packing, page_text, personal_data, piece_encoding, quality_rules, shingle_links, token_counts, warc
+from telemetra.llm import (
+    centroid_clusters,
+    embedding_links,
+    language_id,
+    nearest_vectors,
+    packing,
+    page_text,
+    personal_data,
+    piece_encoding,
+    quality_rules,
+    shingle_links,
+    target_resampling,
+    token_counts,
+    warc,
+)
 from telemetra.llm.bpe import tokenizer_path
 from telemetra.sources.workspace import new_workspace
 
@@ -78,3 +92,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents grouped by 90 % overlap of their three-word shingles."""
     return shingle_links.link_documents(_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector's cluster after three rounds with 16 centroids."""
+    return centroid_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"), count=16, rounds=3)
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    return nearest_vectors.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, count=10)
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts."""
+    return target_resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"), percent=10)
