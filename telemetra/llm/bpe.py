@@ -11,6 +11,7 @@ import functools
 import json
 import os
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 #: How byte-level BPE splits a text before merging.
@@ -49,3 +50,19 @@ def byte_level_encoding(content: bytes):
     to_byte = _byte_of_char()
     ranks = {bytes(to_byte[c] for c in piece): i for piece, i in config["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@functools.lru_cache(maxsize=4)
+def _library(content: bytes):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content.decode())
+
+
+def byte_level_ids(content: bytes, text: str) -> np.ndarray:
+    """Token ids of a text. ``tiktoken`` gives up on runs of around a million white
+    space characters; the slower ``tokenizers`` library encodes such texts."""
+    try:
+        return byte_level_encoding(content).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_library(content).encode(text, add_special_tokens=False).ids, np.uint32)

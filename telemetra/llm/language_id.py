@@ -12,13 +12,12 @@ label whole texts.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
-from pyspark.sql import DataFrame
+import regex
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+WORD = regex.compile(r"\p{L}+")
 UNDECIDED = "und"
 #: Feature weights are kept in so many rows, by hash.
 ROWS = 1 << 18
@@ -133,18 +132,16 @@ class WordField:
                 self.moves -= rate * moved / len(part) / np.sqrt(seen_moves)
 
 
-def switched_words(texts: dict[str, list[str]], total: int, run: int = 16, stay: float = 0.8) -> tuple[list[str], np.ndarray]:
-    """``total`` words in runs from the texts of each language, and their labels."""
+def switched_words(runs: dict[str, list[str]], total: int, stay: float = 0.8) -> tuple[list[str], np.ndarray]:
+    """``total`` words in runs of each language, and their labels."""
     chance = np.random.default_rng(0)
-    runs = []
-    for label in sorted(texts):
-        own = [w[i : i + run] for w in (words_of(t) for t in texts[label]) for i in range(0, len(w), run)]
-        runs.append([own[i] for i in chance.permutation(len(own))])
-    words, gold, used, at = [], [], [0] * len(runs), 0
+    labels = sorted(runs)
+    shuffled = [[runs[label][i] for i in chance.permutation(len(runs[label]))] for label in labels]
+    words, gold, used, at = [], [], [0] * len(labels), 0
     while len(words) < total:
         if chance.random() > stay:
-            at = int(chance.integers(len(runs)))
-        part = runs[at][used[at] % len(runs[at])]
+            at = int(chance.integers(len(labels)))
+        part = shuffled[at][used[at] % len(shuffled[at])].split(" ")
         used[at] += 1
         words += part
         gold += [at] * len(part)
@@ -155,24 +152,38 @@ def words_of(text: str) -> list[str]:
     return WORD.findall(text.lower())
 
 
+def word_runs(labelled: DataFrame, sample_rows: int, words: int, length: int = 16) -> DataFrame:
+    """``lang, run``: runs of up to ``length`` lower-case words, joined by a space.
+
+    They come from ``sample_rows`` different texts of each language and make up
+    at most ``words`` words of each. Texts and runs are picked by hash. Only the
+    keys of texts are ranked; each chosen text is then cut up where it is read.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64("text").alias("key"), "text")
+    by_key = F.dense_rank().over(Window.partitionBy("lang").orderBy("key"))
+    chosen = usable.select("lang", "key").withColumn("rank", by_key).where(F.col("rank") <= sample_rows).select("lang", "key").distinct()
+    found = usable.join(F.broadcast(chosen), ["lang", "key"])  # sample_rows per language at most
+    own = F.array_remove(F.split(F.lower("text"), r"[^\p{L}]+"), "")
+    cut = lambda w: F.transform(F.sequence(F.lit(0), F.floor((F.size(w) - 1) / length).cast("int")), lambda i: F.array_join(F.slice(w, i * length + 1, length), " "))
+    runs = found.select("lang", "key", own.alias("words")).select("lang", "key", F.posexplode(cut(F.col("words"))).alias("place", "run"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key", "place"), "run"))
+    return runs.withColumn("rank", rank).where(F.col("rank") <= words // length).select("lang", "run")
+
+
 def train(labelled: DataFrame, sample_rows: int = 2000, words: int = 400_000) -> WordField:
     """Fit a field to ``text, lang`` rows.
 
-    Of each language at most ``sample_rows`` distinct texts are used, chosen by
+    Of each language at most ``sample_rows`` different texts are used, chosen by
     the hash of the text, and ``words`` words altogether. Rows without a
     language or without a letter teach nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    languages = [r["lang"] for r in usable.select("lang").distinct().orderBy("lang").collect()]
-    found = {}
-    for lang in languages:
-        own = usable.where(F.col("lang") == lang).select(F.xxhash64("text").alias("key"), "text")
-        rows = own.orderBy("key").limit(sample_rows).select("text").distinct().toArrow()["text"].to_pylist()
-        if any(words_of(t) for t in rows):
-            found[lang] = rows
+    found: dict[str, list[str]] = {}
+    runs = word_runs(labelled, sample_rows, words // 2).toArrow()
+    for lang, run in zip(runs["lang"].to_pylist(), runs["run"].to_pylist()):
+        found.setdefault(lang, []).append(run)
     field = WordField(sorted(found))
     if len(found) > 1:
-        field.fit(*switched_words(found, words))
+        field.fit(*switched_words({label: sorted(runs) for label, runs in found.items()}, words))
     return field
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from telemetra.llm.bpe import broadcast_file, byte_level_encoding, tokenizer_path
+from telemetra.llm.bpe import broadcast_file, byte_level_ids, tokenizer_path
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -69,11 +69,10 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_id
     def encode(batches):
         import pyarrow as pa
 
-        encoding = byte_level_encoding(content.value)
         for batch in batches:
             rows: list[list] = [[] for _ in range(6)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(byte_level_ids(content.value, text.as_py() or ""), 0).astype("<u4")
                 first = len(ids) % capacity or capacity
                 cuts = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
@@ -95,8 +94,10 @@ def encode_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, with_id
 def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` column.
 
-    All other columns are kept. Repeated rows are packed as often as they occur.
+    All other columns are kept, but not earlier ones of these names. Repeated
+    rows are packed as often as they occur.
     """
+    pieces = pieces.drop("sequence_id", "offset")
     schema = T.StructType([*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.llm.quality_rules import let, words_of
-from telemetra.llm.shingle_links import shingles_of
+from telemetra.llm.shingle_links import likely_members, shingles_of
 from telemetra.sources.workspace import materialize
 
 #: Patterns by kind, in report order. Possessive repeats and the look-behinds
@@ -84,12 +84,14 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*parts)
 
 
-def weighted_texts(docs: DataFrame) -> DataFrame:
-    """``text_key, text, weight`` of every text; the weights of equal texts add
-    up to one, so sums of them count different texts."""
-    texts = docs.where(F.col("text").isNotNull()).select(text_key("text").alias("text_key"), "text")
-    copies = materialize(texts.groupBy("text_key").agg(F.count("*").alias("n")).where("n > 1"), "text-copies")
-    return texts.join(copies, "text_key", "left").select("text_key", "text", (1 / F.coalesce("n", F.lit(1))).alias("weight"))
+def repeated_texts(docs: DataFrame) -> DataFrame:
+    """``text_key, text, more`` of each text found in several rows, once, with the
+    number of further rows. Only rows whose text is likely to be repeated are
+    shuffled with their text."""
+    texts = docs.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("node"), "text")
+    several = materialize(texts.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").select("node"), "repeated-texts")
+    likely = likely_members(texts, several).select(text_key("text").alias("text_key"), "text")
+    return likely.groupBy("text_key").agg(F.first("text").alias("text"), (F.count("*") - 1).alias("more")).where("more > 0")
 
 
 def near_terms() -> Column:
@@ -98,24 +100,32 @@ def near_terms() -> Column:
     return F.array_distinct(F.flatten(F.transform("mentions", pairs)))
 
 
-def disclosing_terms(found: DataFrame, texts: DataFrame, min_contexts: int, generalise_at: float) -> DataFrame:
+def term_counts(docs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """``term, n_term``: in how many different texts each word occurs. Counts over
+    all rows, less those of the further rows of repeated texts."""
+    words = lambda: F.explode(F.array_distinct(words_of(F.lower("text")))).alias("term")
+    rows = docs.select(words()).groupBy("term").agg(F.count("*").alias("n"))
+    more = repeated.select(words(), "more").groupBy("term").agg((-F.sum("more")).alias("n"))
+    return rows.unionByName(more).groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def disclosing_terms(found: DataFrame, docs: DataFrame, min_contexts: int, generalise_at: float) -> DataFrame:
     """``entity, term, disclosure`` of the terms that reveal an entity.
 
-    ``found`` holds the ``mentions`` of each text (``entity`` and ``context``, the
-    words around it), ``texts`` the whole corpus as ``text``, both with the
-    text's ``weight``. A term counts with an entity if it is near it in at least
-    ``min_contexts`` different texts.
+    ``found`` holds the ``mentions`` of each different text (``entity`` and
+    ``context``, the words around it), ``docs`` the whole corpus as ``text``. A
+    term counts with an entity if it is near it in at least ``min_contexts``
+    different texts.
     """
-    different = F.round(F.sum("weight")).cast("bigint")
-    support = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"), "weight").groupBy("entity").agg(different.alias("n_entity"))
-    shared = found.select(F.explode(near_terms()).alias("pair"), "weight").groupBy("pair.entity", "pair.term").agg(different.alias("n_both"))
+    support = found.select(F.explode(F.array_distinct("mentions.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("n_entity"))
+    shared = found.select(F.explode(near_terms()).alias("pair")).groupBy("pair.entity", "pair.term").agg(F.count("*").alias("n_both"))
     shared = materialize(shared.where(F.col("n_both") >= min_contexts).join(support.where(F.col("n_entity") >= min_contexts), "entity"), "entity-terms")
-    frequencies = texts.select(F.explode(F.array_distinct(words_of(F.lower("text")))).alias("term"), "weight").groupBy("term").agg(different.alias("n_term"))
-    corpus = texts.agg(different).first()[0] or 0
+    repeated = materialize(repeated_texts(docs), "text-copies")
+    corpus = docs.where(F.col("text").isNotNull()).count() - (repeated.agg(F.sum("more")).first()[0] or 0)
     p_entity = F.col("n_entity") / F.lit(float(max(corpus, 2)))
     p_given = F.least(F.lit(1.0), F.col("n_both") / F.col("n_term"))
     disclosure = F.when(p_entity < 1, (F.log(p_given) - F.log(p_entity)) / -F.log(p_entity)).otherwise(F.lit(0.0))
-    known = frequencies.join(shared.select("term").distinct(), "term", "left_semi").join(shared, "term")
+    known = term_counts(docs, repeated).join(shared, "term")
     return known.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= generalise_at)
 
 
@@ -149,26 +159,43 @@ def without_near_copies(terms: DataFrame, found: DataFrame, min_contexts: int) -
 def term_spans(docs: DataFrame, window: int = 8, min_contexts: int = 3, generalise_at: float = 0.7, remove_at: float = 0.9) -> DataFrame:
     """``text_key, term_spans`` for the texts holding terms that disclose an
     entity they mention. Equal texts have one row."""
-    texts = weighted_texts(docs)
+    word = r"^\p{L}[\p{L}\p{M}'-]+$"
+
+    def nearest(piece, whole: Column, end: bool) -> Column:
+        """The ``window`` whole words next to an entity. Most lie in a short piece of
+        the text; where one is cut off or missing there, a longer piece is read."""
+
+        def found(size: int | None) -> Column:
+            own = whole if size is None else piece(size)
+            words = words_of(F.lower(own))
+            return let(words, lambda w: F.slice(F.reverse(w) if end else w, 1, window))
+
+        def enough(size: int) -> Column:
+            # one word more than needed, so that the last one needed is whole
+            return (F.length(piece(size)) < size) | (F.size(words_of(piece(size))) > window)
+
+        short, long = 24 * window, 512 * window
+        return F.when(enough(short), found(short)).when(enough(long), found(long)).otherwise(found(None))
 
     def mention(text: Column, span: Column) -> Column:
-        before = words_of(F.lower(F.substring(text, F.greatest(F.lit(1), span["start"] - 24 * window + 1), F.least(span["start"], F.lit(24 * window)))))
-        after = words_of(F.lower(F.substring(text, span["end"] + 1, F.lit(24 * window))))
-        near = F.concat(let(F.reverse(before), lambda w: F.slice(w, 1, window)), F.slice(after, 1, window))
+        before = lambda size: F.substring(text, F.greatest(F.lit(1), span["start"] - size + 1), F.least(span["start"], F.lit(size)))
+        after = lambda size: F.substring(text, span["end"] + 1, F.lit(size))
+        near = F.concat(nearest(before, F.substring(text, F.lit(1), span["start"]), True), nearest(after, F.substring(text, span["end"] + 1, F.length(text)), False))
         value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return F.struct(value.alias("entity"), F.filter(near, lambda w: w.rlike(r"^\p{L}[\p{L}\p{M}'-]+$")).alias("context"))
+        return F.struct(value.alias("entity"), F.filter(near, lambda w: w.rlike(word)).alias("context"))
 
-    found = texts.withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
-    found = found.select("text_key", "text", "weight", F.transform("spans", lambda s: mention(F.col("text"), s)).alias("mentions"))
+    texts = docs.select("text").withColumn("spans", pattern_spans(F.col("text"))).where(F.size("spans") > 0)
+    mentions = texts.select(text_key("text").alias("text_key"), "text", "spans").dropDuplicates(["text_key"])
+    found = mentions.select("text_key", "text", F.transform("spans", lambda s: mention(F.col("text"), s)).alias("mentions"))
     found = materialize(found, "personal-mentions")
-    terms = materialize(disclosing_terms(found, texts, min_contexts, generalise_at), "likely-terms")
+    terms = materialize(disclosing_terms(found, docs, min_contexts, generalise_at), "likely-terms")
     terms = materialize(without_near_copies(terms, found, min_contexts), "disclosing-terms")
     by_text = found.select("text_key", F.explode("mentions.entity").alias("entity")).join(terms, "entity")
     by_text = by_text.groupBy("text_key", "term").agg(F.max("disclosure").alias("disclosure"))
     spelled = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{M}'-])\Q"), F.col("term"), F.lit(r"\E(?![\p{L}\p{M}'-])"))
     everywhere = lambda kind: located(F.col("text"), F.col("pattern"), KINDS.index(kind), lambda _: F.lit(True))
     spans = F.when(F.col("disclosure") >= remove_at, everywhere("remove")).otherwise(everywhere("generalise"))
-    placed = by_text.withColumn("pattern", spelled).join(found.select("text_key", "text").dropDuplicates(["text_key"]), "text_key")
+    placed = by_text.withColumn("pattern", spelled).join(found.select("text_key", "text"), "text_key")
     return placed.groupBy("text_key").agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("term_spans"))
 
 

@@ -27,7 +27,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: Inverse of ``BASE`` modulo 2**64, to shift a substring's hash to its start.
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Characters encoded in one step of a task.
-CHUNK = 2_000_000
+CHUNK = 500_000
 #: Distinct words whose ids a Python worker remembers from step to step.
 REMEMBERED = 500_000
 
@@ -251,23 +251,27 @@ def piece_model(content: bytes) -> PieceModel:
     return PieceModel(content)
 
 
-def _chunks(texts: list[str]):
-    """Runs of texts of about ``CHUNK`` characters."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        size += len(text)
+def _chunks(column):
+    """Runs of texts of about ``CHUNK`` characters from an Arrow column, and their
+    numbers of rows; only one run at a time is held as Python text."""
+    part, size = [], 0
+    for value in column:
+        part.append(value.as_py() or "")
+        size += len(part[-1])
         if size >= CHUNK:
-            yield texts[start : i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield texts[start:]
+            yield len(part), part
+            part, size = [], 0
+    if part:
+        yield len(part), part
 
 
-def encode_texts(docs: DataFrame, model: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id, text, ids`` for every row of ``docs``, without begin or end ids.
 
     ``model`` is the path of a SentencePiece BPE model. A null text is an empty
     one, with no ids. Repeated rows are encoded each; an empty table gives none.
+    ``with_decoded`` adds what the ids stand for, as :func:`decode_ids` does, but
+    in the same pass and with the same copy of the model.
     """
     content = broadcast_file(docs.sparkSession, model)
 
@@ -277,18 +281,23 @@ def encode_texts(docs: DataFrame, model: str) -> DataFrame:
         pieces = piece_model(content.value)
         for batch in batches:
             done = 0
-            for part in _chunks([t or "" for t in batch.column(1).to_pylist()]):
+            for size, part in _chunks(batch.column(1)):
                 ids, counts = pieces.encode(part)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(c.slice(done, len(part)) for c in batch.columns), lists], ["doc_id", "text", "ids"])
-                done += len(part)
+                ends = np.append(0, np.cumsum(counts))
+                columns = [*(c.slice(done, size) for c in batch.columns), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))]
+                if with_decoded:
+                    columns.append(pa.array([pieces.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "ids", "decoded"][: len(columns)])
+                done += size
 
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, "doc_id bigint, text string, ids array<int>")
+    schema = "doc_id bigint, text string, ids array<int>" + (", decoded string" if with_decoded else "")
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(encode, schema)
 
 
 def decode_ids(encoded: DataFrame, model: str) -> DataFrame:
-    """Adds ``decoded`` to rows with ``ids``: the text they stand for. Null ids
-    stand for null."""
+    """Adds ``decoded`` to rows with ``ids``, in place of an earlier column of that
+    name: the text they stand for. Null ids stand for null."""
+    encoded = encoded.drop("decoded")
     content = broadcast_file(encoded.sparkSession, model)
 
     def decode(batches):

@@ -36,7 +36,7 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_path("piece_bpe_32k.model")
-    decoded = piece_encoding.decode_ids(piece_encoding.encode_texts(_table(spark, tables_dir, "documents"), model), model)
+    decoded = piece_encoding.encode_texts(_table(spark, tables_dir, "documents"), model, with_decoded=True)
     exact = F.col("decoded") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_ids"), "ids", exact.alias("decodes_to_text"))
 

@@ -30,8 +30,9 @@ from telemetra.llm.components import component_links, connected_components
 from telemetra.llm.quality_rules import let, words_of
 from telemetra.sources.workspace import materialize
 
-#: Most sets compared with one another in one step of a task.
-BLOCK = 512
+#: Most sets compared with one another in one step of a task, and most elements
+#: that they hold together, unless a single set has more.
+BLOCK, ELEMENTS = 2048, 2_000_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -197,16 +198,17 @@ def _verify(percent: int):
 def comparison_units(clusters: DataFrame, percent: int) -> DataFrame:
     """``node, unit``: which sets are compared with one another.
 
-    A cluster of candidates (``node, cluster, n``) of up to ``BLOCK`` sets is
-    one unit. A larger one is cut into size bands, and those into blocks; two
-    blocks of the same or of neighbouring bands make a unit, others cannot hold
-    a linked pair. So no task ever holds more than two blocks at once.
+    A cluster of candidates (``node, cluster, n``) of up to ``BLOCK`` sets and
+    ``ELEMENTS`` elements is one unit. A larger one is cut into size bands, and
+    those into blocks; two blocks of the same or of neighbouring bands make a
+    unit, others cannot hold a linked pair. So no task ever holds more than two
+    blocks at once.
     """
-    total = clusters.groupBy("cluster").agg(F.count("*").alias("total"))
+    total = clusters.groupBy("cluster").agg(((F.count("*") > BLOCK) | (F.sum("n") > ELEMENTS)).alias("large"))
     band = F.floor(F.log("n") / math.log(100 / percent)).cast("int")
-    placed = clusters.join(total, "cluster").withColumn("band", F.when(F.col("total") > BLOCK, band).otherwise(0))
-    sizes = placed.groupBy("cluster", "band").agg(F.ceil(F.count("*") / (BLOCK // 2)).alias("blocks"), F.first("total").alias("all"))
-    sizes = sizes.withColumn("blocks", F.when(F.col("all") > BLOCK, F.col("blocks")).otherwise(1)).drop("all")
+    placed = clusters.join(total, "cluster").withColumn("band", F.when(F.col("large"), band).otherwise(0))
+    needed = F.greatest(F.ceil(2 * F.count("*") / BLOCK), F.ceil(2 * F.sum("n") / ELEMENTS))
+    sizes = placed.groupBy("cluster", "band").agg(F.when(F.first("large"), needed).otherwise(1).alias("blocks"))
     near = sizes.select("cluster", (F.col("band") - F.lit(1)).alias("band"), F.col("blocks").alias("above"))
     below = sizes.select("cluster", (F.col("band") + F.lit(1)).alias("band"), F.col("blocks").alias("below"))
     sizes = sizes.join(near, ["cluster", "band"], "left").join(below, ["cluster", "band"], "left")
@@ -249,14 +251,29 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     return labelled.join(least, "label", "left").select("doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """``document, text, key, repeated``: a bigint key for each different row of ``docs``.
+
+    It is the row's ``doc_id``, unless that is missing or different rows share it;
+    then it is a hash of the row, larger than usual ids. ``repeated`` tells whether
+    rows equal to this one may exist.
+    """
+    rows = docs.select(F.struct("*").alias("document"), F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(*docs.columns).alias("hash"))
+    several = rows.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.count("*").alias("n"), (F.min("hash") != F.max("hash")).alias("shared")).where("n > 1").drop("n")
+    marked = rows.join(materialize(several, "repeated-ids"), "doc_id", "left")
+    own = F.col("doc_id").isNotNull() & ~F.coalesce("shared", F.lit(False))
+    key = F.when(own, F.col("doc_id")).otherwise(F.col("hash").bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62))
+    return marked.select("document", "text", key.alias("key"), (F.col("doc_id").isNull() | F.col("shared").isNotNull()).alias("repeated"))
+
+
 def keep_one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near-duplicates, with their columns as they
-    were: the smallest ``doc_id`` of each group stays, once. Rows without an id
-    stay."""
-    linked = link_documents(docs, width, percent)
-    dropped = materialize(linked.where("doc_id != component_id").select("doc_id").distinct(), "dropped-documents")
-    copies = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 AND doc_id IS NOT NULL").drop("n")
-    copies = materialize(copies, "repeated-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    single, repeated = kept.join(copies, "doc_id", "left_anti"), kept.join(copies, "doc_id", "left_semi")
-    return single.unionByName(repeated.dropDuplicates(["doc_id"])).select(docs.columns)
+    were. Of each group the smallest ``doc_id`` stays; rows without an id, and
+    different rows that share one, come after all others. Rows equal in every
+    column are one document; apart from that, texts without words all stay."""
+    rows = keyed_rows(docs)
+    linked = link_documents(rows.select(F.col("key").alias("doc_id"), "text"), width, percent)
+    dropped = materialize(linked.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct(), "dropped-documents")
+    kept = rows.join(dropped, "key", "left_anti")
+    once = kept.where("repeated").dropDuplicates(["key"])
+    return kept.where("NOT repeated").unionByName(once).select("document.*")

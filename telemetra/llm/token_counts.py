@@ -4,9 +4,9 @@ A BPE tokenizer splits text into pre-tokens and merges inside each. So the
 pieces of a pre-token are counted once for the whole corpus, and a document's
 count is the sum over its pre-tokens of frequency times pieces.
 
-The pre-tokens found in most documents (``common`` of them, a fixed number)
-make up nearly all of a text; their counts are broadcast and summed where the
-text is read. Only the others are joined by a shuffle.
+The pre-tokens found in most documents (at most ``common`` of them) make up
+nearly all of a text; their counts are broadcast and summed where the text is
+read. Only the others are joined by a shuffle.
 """
 
 from __future__ import annotations
@@ -92,6 +92,20 @@ def piece_counts(docs: DataFrame, content) -> DataFrame:
     return distinct.mapInArrow(count, "pre_token string, n_docs bigint, n_pieces int")
 
 
+def most_common(vocabulary: DataFrame, most: int) -> DataFrame:
+    """The pre-tokens found in most documents: at most ``most``, chosen by a
+    least number of documents, which a small histogram gives."""
+    level = F.floor(8 * F.log2("n_docs")).cast("int")
+    sizes = vocabulary.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # a few hundred rows
+    total, least = 0, None
+    for r in sizes:
+        total += r["count"]
+        if total > most:
+            break
+        least = r["level"]
+    return vocabulary.where(F.lit(False) if least is None else level >= least)
+
+
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, common: int = 300_000) -> DataFrame:
     """``doc_id, n_bytes, n_tokens`` per row of ``docs``.
 
@@ -103,7 +117,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, common: int = 30
     content = broadcast_file(spark, tokenizer or tokenizer_path("word_bpe_49k.json"))
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     vocabulary = materialize(piece_counts(texts, content), "piece-counts")
-    top = vocabulary.orderBy(F.desc("n_docs"), "pre_token").limit(common).select("pre_token", "n_pieces").toArrow()
+    top = most_common(vocabulary, common).select("pre_token", "n_pieces").toArrow()
     known = spark.sparkContext.broadcast(dict(zip(top["pre_token"].to_pylist(), top["n_pieces"].to_pylist())))
 
     def sum_common(batches):

@@ -191,4 +191,7 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*records), kinds)], names)
 
     frames = manifest.groupBy("file", "frame_start", "frame_size").agg(F.collect_list(F.struct("start", "length")).alias("places"))
-    return frames.mapInArrow(read, RECORD_SCHEMA)
+    # the list of frames is short, what they hold is not: an explicit number of
+    # partitions keeps them apart
+    parts = max(manifest.sparkSession.sparkContext.defaultParallelism, int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return frames.repartition(parts).mapInArrow(read, RECORD_SCHEMA)

@@ -1,13 +1,16 @@
 """Document operators on small made-up rows: nulls, empty and long texts, repeated
 rows, empty tables and extra columns."""
 
+import hashlib
 import os
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from telemetra.llm import language_id, packing, personal_data, piece_encoding, quality_rules, token_counts
+from telemetra.llm import language_id, packing, personal_data, piece_encoding, quality_rules, queries, token_counts
 
 TEXTS = [
     None,
@@ -55,10 +58,44 @@ def test_packing_keeps_every_token_once(docs, nothing):
     assert packing.pack_documents(nothing).isEmpty()
 
 
+def test_very_long_white_space_is_packed(spark):
+    text = "a" + " " * 1_000_000 + "b"
+    placed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert sum(r["length"] for r in placed) == len(library("byte_bpe_50k.json").encode(text, add_special_tokens=False).ids) + 1
+
+
+def test_pieces_lose_earlier_places(spark):
+    pieces = spark.createDataFrame([(5, "x", 1), (3, "y", 2)], "length bigint, offset string, sequence_id int")
+    assert sorted((r["length"], r["offset"]) for r in packing.pack_pieces(pieces.coalesce(1), 8).collect()) == [(3, 5), (5, 0)]
+
+
+def test_sum_of_squares_takes_the_best_open_gap():
+    def plain(lengths, capacity):
+        gaps, places = [], []
+        for length in lengths:
+            squares = lambda g: sum(g.count(x) ** 2 for x in set(g) if x)
+            choices = [(squares([*gaps[:i], gap - length, *gaps[i + 1 :]]), gap) for i, gap in enumerate(gaps) if gap >= length]
+            if choices:
+                gap = min(choices)[1]
+                at = max(i for i, g in enumerate(gaps) if g == gap)
+                gaps[at] -= length
+            else:
+                gaps.append(capacity - length)
+                gap = capacity
+            places.append(capacity - gap)
+        return places, len(gaps)
+
+    chance = np.random.default_rng(4)
+    for _ in range(20):
+        lengths = np.sort(chance.integers(1, 13, 40))[::-1]
+        sequence, offset = packing.sum_of_squares(lengths, 12)
+        assert (offset.tolist(), sequence.max() + 1) == plain(lengths.tolist(), 12)
+
+
 def test_token_counts_equal_the_library(docs, nothing):
     tokenizer = library("word_bpe_49k.json")
     want = [(i, len((t or "").encode()), len(tokenizer.encode(t or "", add_special_tokens=False).ids)) for i, t in enumerate(TEXTS)]
-    for common in (0, 300_000):  # all pre-tokens joined, or all summed where they are read
+    for common in (0, 5, 300_000):  # all pre-tokens joined, or all summed where they are read
         got = token_counts.count_tokens(docs, common=common).collect()
         assert sorted(map(tuple, got)) == sorted([*want, want[3]])
     assert token_counts.count_tokens(nothing).isEmpty()
@@ -100,6 +137,49 @@ def test_personal_data_and_the_terms_that_reveal_it(spark, docs, nothing):
     assert personal_data.sanitise(nothing).isEmpty()
 
 
+def test_terms_beside_an_entity_are_whole_words(spark):
+    # made-up people; long words push the telling one far away from the address
+    filler = lambda i: " ".join(f"{c}{i}" * 60 for c in "abcdef")
+    rows = [f"{i} zeppelins {filler(i)} jane@example.org {filler(i)} gondola {i}" for i in range(6)] + [f"{filler(50 + i)} bob{i}@example.org {filler(i)}" for i in range(30)]
+    clean = personal_data.sanitise(spark.createDataFrame([(i, t, "s", None, 0, "") for i, t in enumerate(rows)], SCHEMA)).collect()
+    assert not any("zeppelins" in r["text"] or "gondola" in r["text"] for r in clean)
+
+
+def plain_spans(text):
+    """Patterns as they are stated, each match judged by itself."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 13 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    }
+    return [f"{kind}:{m.start()}:{m.end()}" for kind, (pattern, good) in rules.items() for m in re.finditer(pattern, text or "") if good(m[0])]
+
+
+def test_queries_equal_plain_versions(spark, odd_dir):
+    """Quality measures and personal data of a whole table, through the queries."""
+    texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()}
+    for r in queries.personal_data_spans(spark, odd_dir).collect():
+        want = plain_spans(texts[r["doc_id"]])
+        assert r["base_sha256"] == hashlib.sha256(",".join(want).encode()).hexdigest()
+        assert [r[f"n_{k}"] for k in personal_data.PATTERNS] == [sum(s.startswith(k) for s in want) for k in personal_data.PATTERNS]
+    for r in queries.document_quality(spark, odd_dir).collect():
+        text = texts[r["doc_id"]] or ""
+        words = re.findall("[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        often = {w for w, n in Counter(windows).items() if n > 1}
+        repeated = len({i + k for i, w in enumerate(windows) if w in often for k in range(3)})
+        lines = [line for line in text.split("\n") if re.search("[^\x20\x09-\x0D]", line)]
+        want = (len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), repeated)
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
+        assert r["base_failed"] == (len(words) < 50 or 100 * repeated > 50 * len(words)) and not (r["base_failed"] and r["kept"])
+
+
 def test_revealing_terms_are_counted_over_different_texts(spark):
     # made-up people; all texts open alike, and one of them has many copies
     opening = "a long and common opening that all of the letters here have"
@@ -122,6 +202,8 @@ def test_languages_on_held_out_texts(spark, docs, nothing):
     got = language_id.identify_languages(spark.createDataFrame(asked, SCHEMA), field).collect()
     assert [r["lang_pred"] for r in got] == ["en", "de", "de"]
     assert got[2]["score"] == pytest.approx(0.8, abs=0.05)
+    numbers = spark.createDataFrame([(1, "½ ²"), (2, "Ⅷ 12 _")], "doc_id bigint, text string")
+    assert {r["lang_pred"] for r in language_id.identify_languages(numbers, field).collect()} == {"und"}
     odd = {r["doc_id"]: r for r in language_id.identify_languages(docs, field).collect()}
     assert all(odd[i]["lang_pred"] == "und" and odd[i]["score"] == 0 for i in (0, 1, 2))
     assert language_id.identify_languages(nothing, language_id.train(nothing)).isEmpty()

@@ -55,6 +55,21 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text, "b"), (2, "other words here", None), (None, None, "c")], key=str)
 
 
+def test_different_rows_with_one_id_both_stay(spark):
+    text = lambda letter: " ".join(f"{letter}{i}" for i in range(40))
+    rows = [(1, text("a"), "x"), (1, text("b"), "x"), (2, text("b"), "y"), (None, text("c"), "x"), (None, text("d"), "x"), (None, text("d"), "y"), (5, None, "x"), (6, None, "x")]
+    kept = shingle_links.keep_one_per_group(spark.createDataFrame(rows, "doc_id int, text string, key string")).collect()
+    assert sorted((r["text"] or "")[:1] for r in kept) == ["", "", "a", "b", "c", "d"]
+    assert {(r["doc_id"], r["text"]) for r in kept} >= {(1, text("a")), (2, text("b")), (5, None), (6, None)}
+
+
+def test_large_sets_are_compared_in_more_blocks(spark, monkeypatch):
+    monkeypatch.setattr(shingle_links, "ELEMENTS", 500)
+    rows = near_copies(60, seed=9)
+    got = shingle_links.link_documents(spark.createDataFrame(rows, "doc_id bigint, text string"), 3, 90)
+    assert sorted(map(tuple, got.collect())) == brute_force(rows, 3, 90)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert shingle_links.link_documents(docs).collect() == []
