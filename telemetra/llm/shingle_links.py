@@ -9,9 +9,10 @@ depends on size, so sets are signed per size band, and in the next band too
 if they may be linked to a set there.
 
 There are ``spare`` more groups than needed. A linked pair shares a signature
-in each of them, so every set may leave out as many of its signatures with
-the fewest elements: those are what unrelated texts share by chance or through
-a common phrase.
+in each of them, so every set may leave out as many of its signatures, as long
+as all sets go by the same order. First go those with the fewest n-grams that
+are rare in a sample of the texts: they are what unrelated texts share by
+chance or through a common passage.
 
 No link is missed, and candidates are compared exactly, on 64-bit hashes of
 the n-grams. Equal sets are one node of the graph.
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from telemetra.llm.components import component_links, connected_components
 from telemetra.llm.quality_rules import let, words_of
-from telemetra.sources.workspace import materialize
+from telemetra.sources.workspace import delete_path, materialize, new_workspace
 
 #: Most sets compared with one another in one step of a task, and most elements
 #: that they hold together, unless a single set has more.
@@ -74,12 +75,12 @@ class Scheme:
         needed = differences // (self.misses + 1) + 1
         return needed, math.ceil(needed / 4)
 
-    def signatures(self, shingles: np.ndarray, band: int, high: int) -> np.ndarray:
-        """Signatures of one set (uint64 hashes) in a band."""
+    def signatures(self, shingles: np.ndarray, rare: np.ndarray, band: int, high: int) -> np.ndarray:
+        """Signatures of one set (uint64 hashes, and which are rare) in a band."""
         needed, spare = self.groups(high)
         slots = (needed + spare) * self.parts
         slot = (_mix(shingles, 1) >> np.uint64(32)) * np.uint64(slots) >> np.uint64(32)
-        sizes = np.bincount(slot.astype(np.int64), minlength=slots)
+        sizes = np.bincount(slot.astype(np.int64), minlength=slots) + slots * np.bincount(slot.astype(np.int64), rare, slots).astype(np.int64)
         content = np.zeros(slots, np.uint64)
         np.add.at(content, slot.astype(np.int64), _mix(shingles, 2))
         content = _mix(content + np.arange(slots, dtype=np.uint64), band + 3)
@@ -97,15 +98,27 @@ def _mix(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def sign_documents(shingled: DataFrame, percent: int) -> DataFrame:
+def common_shingles(docs: DataFrame, width: int, sample_rows: int = 5000, most: int = 200_000) -> np.ndarray:
+    """Sorted hashes of shingles that several of about ``sample_rows`` different
+    texts hold, the ``most`` frequent at most. They only help to find fewer
+    candidates; which documents are linked does not depend on them."""
+    texts = docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
+    one_in = max(1, docs.count() // sample_rows)
+    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
+    counts = sample.select(F.explode(shingles_of(F.col("text"), width)).alias("shingle")).groupBy("shingle").count().where("count > 2")
+    return np.sort(counts.orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+
+
+def sign_documents(shingled: DataFrame, percent: int, common: np.ndarray) -> DataFrame:
     """``doc_id, node, n_shingles, signatures`` of documents with ``doc_id, node,
     shingles``. Of equal sets in one task only the first carries signatures; an
-    empty set has none."""
+    empty set has none. ``common`` is sorted."""
+    shared = shingled.sparkSession.sparkContext.broadcast(common)
 
     def sign(batches):
         import pyarrow as pa
 
-        scheme, bands, seen = Scheme(percent), [], set()
+        scheme, bands, seen, common = Scheme(percent), [], set(), np.append(shared.value, np.uint64(0))
         for batch in batches:
             values, sizes = batch.column(2).flatten().to_numpy().view(np.uint64), batch.column(2).value_lengths().to_numpy()
             offsets, found = np.append(0, np.cumsum(sizes)), []
@@ -118,10 +131,11 @@ def sign_documents(shingled: DataFrame, percent: int) -> DataFrame:
                     continue
                 seen.add(node)
                 band, own = int(np.searchsorted(highs, end - start)), values[start:end]
-                signed = [scheme.signatures(own, band, bands[band][1])]
+                rare = common[np.searchsorted(common[:-1], own)] != own
+                signed = [scheme.signatures(own, rare, band, bands[band][1])]
                 low = bands[band][1] + 1  # the next band's first size
                 if 100 * (end - start) >= percent * low:
-                    signed.append(scheme.signatures(own, band + 1, max(low, low * 10_000 // percent**2)))
+                    signed.append(scheme.signatures(own, rare, band + 1, max(low, low * 10_000 // percent**2)))
                 found.append(np.concatenate(signed))
             lengths = np.append(0, np.cumsum([len(f) for f in found]))
             signatures = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)))
@@ -234,9 +248,13 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     shingled = docs.select(F.col("doc_id").cast("bigint"), shingles_of(F.col("text").cast("string"), width).alias("shingles"))
     shingled = shingled.select("doc_id", F.xxhash64("shingles").alias("node"), "shingles")
-    signed = materialize(sign_documents(shingled, percent), "signed-documents")
-    members = signed.drop("signatures")
-    clusters = connected_components(candidate_links(signed)).select(F.col("id").alias("node"), F.col("component").alias("cluster"))
+    folder = new_workspace(docs.sparkSession, "signed-documents")
+    sign_documents(shingled, percent, common_shingles(docs, width)).write.parquet(folder)
+    signed = docs.sparkSession.read.parquet(folder)
+    members = materialize(signed.drop("signatures"), "shingled-documents")
+    links = materialize(candidate_links(signed), "candidate-links")
+    delete_path(docs.sparkSession, folder)  # signatures take as much room as the texts
+    clusters = connected_components(links).select(F.col("id").alias("node"), F.col("component").alias("cluster"))
     sizes = members.groupBy("node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("least"))
     clusters = materialize(clusters.join(sizes, "node"), "candidate-clusters")
     units = materialize(comparison_units(clusters, percent), "comparison-units")
