@@ -60,6 +60,27 @@ def require(verdict: DataFrame) -> dict:
     return row
 
 
+def run_checks(spark: SparkSession, checks: Mapping[str, str], record: str) -> DataFrame:
+    """Judge every named SQL check, save all verdicts, then fail if any failed.
+
+    The verdicts (``check_name, query, passed, reason, first_row``) are written to
+    the folder ``record`` before :class:`CheckFailed` is raised, so they can be
+    read after a failed run. The error names each failed check, its query and the
+    values it returned. Returns the saved verdicts.
+    """
+    judged = [check_query(spark, sql).select(F.lit(name).alias("check_name"), "*") for name, sql in checks.items()]
+    verdicts = judged[0]
+    for verdict in judged[1:]:
+        verdicts = verdicts.unionByName(verdict)
+    verdicts.write.mode("overwrite").parquet(record)
+    saved = spark.read.parquet(record)
+    failed = saved.where("NOT passed").orderBy("check_name").collect()  # one row per check
+    if failed:
+        told = "; ".join(f"{r['check_name']} ({r['reason']}): query {r['query']!r} returned {r['first_row']}" for r in failed)
+        raise CheckFailed(f"{len(failed)} of {len(checks)} checks failed: {told}")
+    return saved
+
+
 def _table_state(spark: SparkSession, name: str) -> str:
     """'present', or 'missing' when the table or its database is absent."""
     parts = name.split(".")

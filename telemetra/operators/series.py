@@ -84,7 +84,9 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     dphi = p2 - p1
     dlmb = F.radians(lon2) - F.radians(lon1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))  # rounding can exceed 1
+    half = F.sqrt(a)
+    half = F.when((half > 1) & ~F.isnan(half), F.lit(1.0)).otherwise(half)  # rounding can exceed 1; null stays null
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(half)
 
 
 def daily_distance(history: DataFrame) -> DataFrame:

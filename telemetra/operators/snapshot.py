@@ -50,6 +50,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str] = ("vehicle_id",)) -> Data
     return first.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
+def latest_states(df: DataFrame, key: str = "vehicle_id", loaded: str = "loaded_at") -> DataFrame:
+    """Every newest row a key has had as loads arrived, with ``valid_to``, the load
+    time of the state that replaced it (null for the current one).
+
+    Each load first gives its own newest row per key, so the window over a key
+    sees one row per load however many readings the key has.
+    """
+    timed = with_reading_time(latest_per_key(df, [key, loaded]))
+    order = [_RT, *_tie_break_columns(timed, [key])]
+    loads = Window.partitionBy(key).orderBy(loaded)
+    # greater in the first column that differs; null is less than any value
+    newest = timed.select(key, loaded, F.max(F.struct(*order)).over(loads.rowsBetween(Window.unboundedPreceding, 0)).alias("state"))
+    changed = newest.withColumn("before", F.lag("state").over(loads)).where("before IS NULL OR state != before")
+    states = changed.withColumn("valid_to", F.lead(loaded).over(loads))
+    return states.select(*(F.col(c) if c == key else F.col(f"state.`{c}`").alias(c) for c in df.columns), "valid_to")
+
+
 def rank_by_recency(
     df: DataFrame, keys: Sequence[str] = ("vehicle_id",), rank_col: str = "recency_rank"
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from telemetra.operators.snapshot import latest_per_key
 from telemetra.schema import HISTORY_COLUMNS
-from telemetra.sources.tables import path_exists, replace_table
+from telemetra.sources.tables import finish_replace, path_exists, replace_table
 
 
 def merged_latest(state: DataFrame, batch: DataFrame, keys=("vehicle_id",)) -> DataFrame:
@@ -26,6 +26,7 @@ def merged_latest(state: DataFrame, batch: DataFrame, keys=("vehicle_id",)) -> D
 def merge_latest(batch: DataFrame, target: str, keys=("vehicle_id",)) -> None:
     """Upsert ``batch`` into the latest table at ``target`` (created when absent)."""
     spark = batch.sparkSession
+    finish_replace(spark, target)
     if path_exists(spark, target):
         merged = merged_latest(spark.read.parquet(target), batch, keys)
     else:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from telemetra.functions.text import is_blank, normal_form
 from telemetra.functions.truthy import all_truthy as all_truthy_expr
-from telemetra.operators.quality import check_not_empty, check_query, table_row_counts
+from telemetra.operators.quality import CheckFailed, check_not_empty, check_query, run_checks, table_row_counts
 from telemetra.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from telemetra.sources.tables import read_history, register_tables, register_views
+from telemetra.sources.workspace import new_workspace
 
 # Catalog database the table gates look the tables up in.
 CATALOG_DATABASE = "telemetry"
@@ -18,6 +19,15 @@ TELEMETRY_TABLES = ["readings", "landing_lines", "landing_files", "archived_file
 ABSENT_TABLE = "no_such_table"
 DEFAULT_CHECK_SQL = "SELECT count(*) FROM readings"
 
+# Checks of the daily gate over history, by name.
+GATE_CHECKS = {
+    "history_not_empty": DEFAULT_CHECK_SQL,
+    "vehicle_ids_filled": "SELECT count_if(vehicle_id IS NULL) = 0 FROM readings",
+    "times_filled": "SELECT count_if(date IS NULL OR hour IS NULL OR minute IS NULL) = 0 FROM readings",
+    "loaded_once": "SELECT count(*) = 0 FROM (SELECT source_file FROM readings GROUP BY source_file HAVING min(loaded_at) != max(loaded_at))",
+    "recent_load": "SELECT loaded_at FROM readings WHERE loaded_at >= TIMESTAMP '2024-06-02 00:00:00Z'",
+}
+
 STRING_COLUMNS = ["vehicle_id", "gas_composition", "source_file"]
 NUMERIC_COLUMNS = ["hour", "minute", "latitude", "longitude", "tire_pressure", "speed", "temperature"]
 
@@ -43,6 +53,20 @@ SELECT count(*) > 0 AS passed, CASE WHEN count(*) > 0 THEN 'ok' ELSE 'falsy_valu
        CAST(count(*) AS BIGINT) AS row_count
 FROM readings
 """
+VALIDATION_GATE_SQL = """
+WITH facts AS (
+  SELECT count(*) > 0 AS filled, count(*) FILTER (WHERE vehicle_id IS NULL) = 0 AS ids,
+         count(*) FILTER (WHERE date IS NULL OR hour IS NULL OR minute IS NULL) = 0 AS times,
+         count(*) FILTER (WHERE loaded_at >= TIMESTAMPTZ '2024-06-02 00:00:00+00') > 0 AS recent
+  FROM readings
+), loads AS (SELECT count(DISTINCT loaded_at) AS n FROM readings GROUP BY source_file)
+SELECT name AS check_name, passed, CASE WHEN passed THEN 'ok' ELSE otherwise END AS reason FROM (
+  SELECT 'history_not_empty' AS name, filled AS passed, 'falsy_value' AS otherwise FROM facts
+  UNION ALL SELECT 'vehicle_ids_filled', ids, 'falsy_value' FROM facts
+  UNION ALL SELECT 'times_filled', times, 'falsy_value' FROM facts
+  UNION ALL SELECT 'loaded_once', (SELECT count(*) FROM loads WHERE n > 1) = 0, 'falsy_value'
+  UNION ALL SELECT 'recent_load', recent, 'no_rows' FROM facts)
+"""
 UNTIMED_READINGS_SQL = """
 SELECT vehicle_id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE date IS NULL OR hour IS NULL OR minute IS NULL) AS BIGINT) AS untimed_rows,
@@ -97,6 +121,22 @@ def daily_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_not_empty(spark, f"{database}.readings")
 
 
+def validation_gate(spark: SparkSession, tables_dir: str, checks=None, record: str | None = None, strict: bool = False) -> DataFrame:
+    """Judge a list of checks in one job and return the recorded verdicts.
+
+    With ``strict``, as a scheduled job would run it, a failed check ends in an
+    error after all verdicts are saved under ``record``.
+    """
+    register_views(spark, tables_dir, ["readings"])
+    record = record or new_workspace(spark, "gate-verdicts")
+    try:
+        run_checks(spark, checks or GATE_CHECKS, record)
+    except CheckFailed:
+        if strict:
+            raise
+    return spark.read.parquet(record).select("check_name", "passed", "reason")
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null, empty and blank counts for every history column, in one pass."""
     h = read_history(spark, tables_dir)

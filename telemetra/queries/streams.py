@@ -12,12 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from telemetra.operators import metrics as M
 from telemetra.schema import HISTORY_COLUMNS
+from telemetra.sources.tables import table_path
 from telemetra.sources.workspace import new_workspace
 from telemetra.streaming import jobs as J
 
-#: Matches the table as one file and as a folder of files.
-READINGS_PATTERN = "readings.parquet*"
-
 STREAM_DAILY_MEANS_SQL = """
 SELECT vehicle_id, date, avg(speed) AS avg_speed, avg(temperature) AS avg_temperature,
        avg(tire_pressure) AS avg_tire_pressure
@@ -42,7 +40,7 @@ FROM readings GROUP BY date, hour
 
 
 def _readings_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return J.history_stream(spark, f"{tables_dir.rstrip('/')}/{READINGS_PATTERN}")
+    return J.history_stream(spark, table_path(tables_dir, "readings"))
 
 
 def _run(query) -> None:

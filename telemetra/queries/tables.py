@@ -112,7 +112,7 @@ def history_csv_roundtrip(spark: SparkSession, tables_dir: str, root: str | None
     root = root or f"{new_workspace(spark, 'csv-roundtrip')}/landing"
     write_landing_objects(read_history(spark, tables_dir), root)
     listing = list_landing(spark, root)
-    return scan_readings(read_landing_lines(spark, root, listing), strict=True)
+    return scan_readings(read_landing_lines(spark, root, listing, quoted_breaks=True), strict=True)
 
 
 def vehicle_id_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -32,13 +32,9 @@ from pyspark.sql import functions as F
 
 from telemetra.schema import LANDING_HEADER, MEASURE_COLUMNS, TELEMETRY_COLUMNS
 
-# A line made of well-formed fields: unquoted text without quotes or commas,
-# or a quoted field whose inner quotes are doubled. Possessive quantifiers
-# keep long labels from backtracking.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-WELL_FORMED_LINE = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-# A comma outside quotes: followed by an even number of quotes.
-SPLIT_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Stand for a comma inside quotes, and for the first of these characters itself,
+# while a line is split at its other commas.
+_COMMA, _MARK, _PLAIN_MARK = "\x01\x03", "\x01", "\x01\x02"
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
@@ -50,11 +46,34 @@ BAD_VERDICTS = ["field_count", "bad_value"]
 
 def _unquote(field: Column) -> Column:
     """A field without its enclosing quotes; an empty field is null, ``""`` is ''."""
-    quoted = field.rlike(r'^".*"\z') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, F.length(field) - 2), '""', '"')
+    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field == "", F.lit(None)).when(quoted, inner).otherwise(field)
 
 
+def _quoted_line_fields(parts: Column) -> Column:
+    """Fields of a line given as the ``parts`` between its quotes; null if a quote
+    is stray. Parts with an odd position are inside quotes. Each other one must
+    end where a field begins and begin where one ends, or be the nothing inside
+    a doubled quote."""
+    last = F.size(parts) - 1
+    outside = F.filter(F.transform(parts, lambda p, i: F.struct(p.alias("text"), i.alias("at"))), lambda p: p["at"] % 2 == 0)
+    ends = lambda p: (p["at"] == last) | (p["text"] == "") | p["text"].endswith(",")
+    begins = lambda p: (p["at"] == 0) | (p["text"] == "") | p["text"].startswith(",")
+    hide = lambda p: F.replace(F.replace(p, F.lit(_MARK), F.lit(_PLAIN_MARK)), F.lit(","), F.lit(_COMMA))
+    show = lambda f: F.replace(F.replace(f, F.lit(_COMMA), F.lit(",")), F.lit(_PLAIN_MARK), F.lit(_MARK))
+    marked = F.transform(parts, lambda p, i: F.when(i % 2 == 1, hide(p)).otherwise(F.replace(p, F.lit(_MARK), F.lit(_PLAIN_MARK))))
+    fields = F.transform(F.split(F.array_join(marked, '"'), ",", -1), lambda f: _unquote(show(f)))
+    return F.when((last % 2 == 0) & F.forall(outside, lambda p: ends(p) & begins(p)), fields)
+
+
+def line_fields(text: Column) -> Column:
+    """The fields of a line, or null when a quote is stray. Long fields and any
+    number of doubled quotes take time in proportion to the line's length."""
+    plain = F.transform(F.split(text, ",", -1), lambda f: F.when(f != "", f))
+    return F.when(text.contains('"'), _quoted_line_fields(F.split(text, '"', -1))).otherwise(plain)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Judge and parse every line.
 
@@ -63,9 +82,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace(F.col("line"), "\r\\z", "")
     df = lines.withColumn("__text", text)
-    well_formed = F.col("__text").rlike(WELL_FORMED_LINE)
-    fields = F.transform(F.split(F.col("__text"), SPLIT_COMMA, -1), _unquote)
-    df = df.withColumn("__fields", F.when(well_formed, fields))
+    df = df.withColumn("__fields", line_fields(F.col("__text")))
     n_fields = F.size("__fields")
     df = df.select(
         *lines.columns,
@@ -216,7 +233,19 @@ def _glob_match(rel: str, glob: str) -> bool:
     return fnmatch.fnmatch(rel, glob) or fnmatch.fnmatch(rel.rsplit("/", 1)[-1], glob)
 
 
-def _line_reader(root: str):
+def _whole_lines(lines: list[str]) -> list[tuple[int, str]]:
+    """Numbered lines, joined while a quote is open."""
+    found, start, part, quotes = [], 1, [], 0
+    for i, line in enumerate(lines, start=1):
+        part.append(line)
+        quotes += line.count('"')
+        if quotes % 2 == 0:
+            found.append((start, "\n".join(part)))
+            start, part = i + 1, []
+    return found + [(start, "\n".join(part))] * bool(part)
+
+
+def _line_reader(root: str, quoted_breaks: bool):
     def read(batches):
         import pandas as pd
         from pyarrow import fs as pafs
@@ -233,7 +262,8 @@ def _line_reader(root: str):
                     continue
                 if body.endswith("\n"):
                     body = body[:-1]
-                for i, line in enumerate(body.split("\n"), start=1):
+                lines = body.split("\n")
+                for i, line in _whole_lines(lines) if quoted_breaks else enumerate(lines, start=1):
                     paths.append(path)
                     numbers.append(i)
                     texts.append(line)
@@ -242,16 +272,18 @@ def _line_reader(root: str):
     return read
 
 
-def read_landing_lines(spark: SparkSession, root: str, files: DataFrame) -> DataFrame:
+def read_landing_lines(spark: SparkSession, root: str, files: DataFrame, quoted_breaks: bool = False) -> DataFrame:
     """The lines of the listed objects: ``path, line_number, line``.
 
     Objects are read on the executors, spread over the cluster's tasks, each
     whole (a landed object is one vehicle-hour). A final ``\\n`` ends the last
     line rather than starting an empty one; a ``\\r`` before it stays in the
-    line. Every listed name is read, hidden-looking ones included.
+    line. Every listed name is read, hidden-looking ones included. With
+    ``quoted_breaks``, for objects known to be well-formed, a line break inside
+    quotes belongs to the field.
     """
     listed = files.where(F.col("size") > 0).select("path")
     parts = max(1, spark.sparkContext.defaultParallelism)
     return listed.repartition(parts).mapInPandas(
-        _line_reader(root), "path string, line_number bigint, line string"
+        _line_reader(root, quoted_breaks), "path string, line_number bigint, line string"
     )

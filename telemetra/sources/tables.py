@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from telemetra.schema import HISTORY_SCHEMA, conform
+from telemetra.sources.workspace import delete_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -74,17 +75,28 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def replace_table(df: DataFrame, path: str, format: str = "parquet") -> None:
-    """Replace a dataset's whole content with ``df``.
+    """Replace a dataset's whole content with ``df``, which may read ``path``.
 
-    ``df`` is written to a new sibling folder first and only then swapped in
-    by rewriting from it, so a query that reads ``path`` itself never sees a
-    half-written table.
+    ``df`` is written to a sibling folder first, and copied over when complete. A
+    stop during the copy leaves the sibling; :func:`finish_replace` then copies it
+    again, so a table is never lost. Readers that must not notice the change need
+    a named table (:mod:`telemetra.sources.catalog`).
     """
     spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.__staged_{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").format(format).save(staged)
-    spark.read.format(format).load(staged).write.mode("overwrite").format(format).save(path)
-    _delete_path(spark, staged)
+    df.write.mode("overwrite").format(format).save(_next(path))
+    spark.read.format(format).load(_next(path)).write.mode("overwrite").format(format).save(path)
+    delete_path(spark, _next(path))
+
+
+def _next(path: str) -> str:
+    return f"{path.rstrip('/')}.__next"
+
+
+def finish_replace(spark: SparkSession, path: str, format: str = "parquet") -> None:
+    """Finish a replacement that stopped half way. Call it before reading a table
+    that an earlier run may have been replacing."""
+    if path_exists(spark, f"{_next(path)}/_SUCCESS") and not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        spark.read.format(format).load(_next(path)).write.mode("overwrite").format(format).save(path)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str], format: str = "parquet") -> None:
@@ -105,12 +117,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this module created in the same call."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def is_file(spark: SparkSession, path: str) -> bool:
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isFile()
 
 
 def register_tables(spark: SparkSession, tables_dir: str, prefix: str, names: list[str]) -> str:
@@ -124,7 +134,10 @@ def register_tables(spark: SparkSession, tables_dir: str, prefix: str, names: li
     spark.sql(f"CREATE DATABASE `{database}`")
     for name in names:
         if path_exists(spark, table_path(tables_dir, name)):
-            spark.catalog.createTable(f"{database}.{name}", path=table_path(tables_dir, name), source="parquet")
+            table = f"{database}.{name}"
+            spark.catalog.createTable(table, path=table_path(tables_dir, name), source="parquet")
+            if any(c.isPartition for c in spark.catalog.listColumns(table)):
+                spark.catalog.recoverPartitions(table)  # until then it reads as empty
     return database
 
 

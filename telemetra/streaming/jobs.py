@@ -20,7 +20,8 @@ from telemetra.operators.series import points as collapse_points
 from telemetra.operators.series import trips_from_points
 from telemetra.plans.latest import merge_latest
 from telemetra.queries.dedupe import dedupe_history
-from telemetra.schema import HISTORY_SCHEMA
+from telemetra.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from telemetra.sources.tables import is_file
 from telemetra.streaming.sinks import in_partitions_of, overwrite_batch, rewrite_partitions, staged_overwrite, upsert_partitioned
 
 # Hash buckets that spread vehicles over the trip tables' partitions.
@@ -32,13 +33,16 @@ DEFAULT_TRIP_GAP_MINUTES = 10
 def history_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """History rows streamed from the Parquet files of ``folder``."""
+    """History rows streamed from the Parquet files of ``folder``, which may be
+    partitioned, or from a single file of that name."""
+    if is_file(spark, folder):
+        folder = f"{folder[:-1]}[{folder[-1]}]"  # a stream takes folders and patterns; this one matches the file only
     reader = spark.readStream.schema(HISTORY_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*HISTORY_COLUMNS)
 
 
 def _start(df_writer, checkpoint: str, available_now: bool) -> StreamingQuery:

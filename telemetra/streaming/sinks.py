@@ -17,7 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.sources.tables import _delete_path, path_exists
+from telemetra.sources.tables import path_exists
+from telemetra.sources.workspace import delete_path
 
 
 def staged_overwrite(df: DataFrame, path: str, partition_col: str, rows_per_partition_bounded: bool = True) -> None:
@@ -41,7 +42,7 @@ def staged_overwrite(df: DataFrame, path: str, partition_col: str, rows_per_part
         .partitionBy(partition_col)
         .parquet(path)
     )
-    _delete_path(spark, staged)
+    delete_path(spark, staged)
 
 
 def in_partitions_of(stored: DataFrame, batch: DataFrame, partition_col: str) -> DataFrame:

@@ -20,6 +20,7 @@ from telemetra.queries import sketches as SK
 from telemetra.queries import tables as T
 from telemetra.queries import streams as ST
 from telemetra.queries import sensors as SN
+from telemetra.queries import maintenance as MT
 
 CASES = [
     ("latest_per_vehicle", S.latest_per_vehicle, S.LATEST_PER_VEHICLE_SQL),
@@ -48,6 +49,11 @@ CASES = [
     ("all_truthy", QU.all_truthy, QU.ALL_TRUTHY_SQL),
     ("row_count", QU.row_count, QU.ROW_COUNT_SQL),
     ("daily_validation", QU.daily_validation, QU.DAILY_VALIDATION_SQL),
+    ("validation_gate", QU.validation_gate, QU.VALIDATION_GATE_SQL),
+    ("analytics_database", MT.analytics_database, MT.ANALYTICS_DATABASE_SQL),
+    ("double_load_repair", MT.double_load_repair, MT.DOUBLE_LOAD_REPAIR_SQL),
+    ("metric_restatement", MT.metric_restatement, MT.METRIC_RESTATEMENT_SQL),
+    ("daily_analytics_backfill", MT.daily_analytics_backfill, MT.DAILY_ANALYTICS_BACKFILL_SQL),
     ("untimed_readings", QU.untimed_readings, QU.UNTIMED_READINGS_SQL),
     ("gas_label_variants", QU.gas_label_variants, QU.GAS_LABEL_VARIANTS_SQL),
     ("vehicle_id_variants", QU.vehicle_id_variants, QU.VEHICLE_ID_VARIANTS_SQL),
