@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra.schema import LANDING_HEADER, MEASURE_COLUMNS, TELEMETRY_COLUMNS
+from telemetra.sources.store import open_store
 
 
 def _text_field(c: Column) -> Column:
@@ -41,45 +42,42 @@ def render_line(df: DataFrame) -> Column:
 def _object_writer(root: str):
     def write(batches):
         import pandas as pd
-        from pyarrow import fs as pafs
 
-        from telemetra.sources.archive import _as_uri
-
-        filesystem, base = pafs.FileSystem.from_uri(_as_uri(root))
+        store, base = open_store(root)
         current, out, written = None, None, []
-
-        def close():
-            if out is not None:
-                out.close()
-
         for pdf in batches:
-            for path, line in zip(pdf["source_file"], pdf["line"]):
+            for path, line in zip(pdf["path"], pdf["line"]):
                 if path != current:
-                    close()
+                    if out is not None:
+                        out.close()
                     current = path
                     full = f"{base}/{path}"
-                    filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                    out = filesystem.open_output_stream(full)
+                    store.create_dir(full.rsplit("/", 1)[0], recursive=True)
+                    out = store.open_output_stream(full)
                     out.write((LANDING_HEADER + "\n").encode("utf-8"))
                     written.append(path)
-                out.write((line + "\n").encode("utf-8"))
-        close()
+                if isinstance(line, str):
+                    out.write((line + "\n").encode("utf-8"))
+        if out is not None:
+            out.close()
         yield pd.DataFrame({"path": pd.Series(written, dtype="str")})
 
     return write
 
 
-def write_landing_objects(history: DataFrame, root: str, num_partitions: int | None = None) -> None:
-    """Write one CSV object per ``source_file`` under ``root``.
+def write_objects(lines: DataFrame, root: str) -> None:
+    """Write one CSV object per ``path`` under ``root``: the header, then each
+    ``line`` of that path; a null line adds nothing.
 
-    Rows are hash-partitioned by ``source_file`` and sorted within each task,
-    so every object is written start to end by exactly one task, streaming.
+    Every object is written start to end by exactly one task, streaming.
     Nothing but task status returns to the driver; list ``root`` to see the
     objects.
     """
-    spark = history.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    lines = history.select("source_file", render_line(history).alias("line"))
-    ordered = lines.repartition(n, "source_file").sortWithinPartitions("source_file")
-    written = ordered.mapInPandas(_object_writer(root), "path string")
-    written.write.format("noop").mode("overwrite").save()
+    n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = lines.select("path", "line").repartition(n, "path").sortWithinPartitions("path")
+    ordered.mapInPandas(_object_writer(root), "path string").write.format("noop").mode("overwrite").save()
+
+
+def write_landing_objects(history: DataFrame, root: str) -> None:
+    """Write the rows of each ``source_file`` as one CSV object under ``root``."""
+    write_objects(history.select(F.col("source_file").alias("path"), render_line(history).alias("line")), root)

@@ -27,10 +27,18 @@ expressions, so it runs inside generated code on the executors.
 
 from __future__ import annotations
 
+import io
+import itertools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.schema import LANDING_HEADER, MEASURE_COLUMNS, TELEMETRY_COLUMNS
+from telemetra.sources.store import open_store
+from telemetra.sources.workspace import checkpoint_root, new_workspace
+
+#: Most lines, and characters in them, that a task hands on at once.
+MOST_LINES, MOST_CHARS = 20_000, 8_000_000
 
 # Stand for a comma inside quotes, and for the first of these characters itself,
 # while a line is split at its other commas.
@@ -135,8 +143,6 @@ def judged_lines(lines: DataFrame) -> DataFrame:
     parses each line exactly once and also cuts the lineage back to the
     landing objects, which a load moves away.
     """
-    from telemetra.sources.workspace import checkpoint_root
-
     checkpoint_root(lines.sparkSession)
     return judge_lines(lines).checkpoint(eager=True)
 
@@ -199,75 +205,88 @@ def header_ok(first_line: Column) -> Column:
     return cleaned == F.lit(LANDING_HEADER)
 
 
-def list_landing(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
-    """Every object under ``root``: relative ``path``, ``size``, ``updated_at``.
-
-    The listing is metadata only, made on the driver in one native call of
-    the file system client (``pyarrow.fs``; local disks, HDFS and object
-    stores), the way Spark's own file sources list their inputs. Zero-byte
-    objects and names starting with ``.`` or ``_`` are included.
-    """
-    from pyarrow import fs as pafs
+_LISTED = "path string, size bigint, micros bigint, is_folder boolean"
 
-    from telemetra.sources.archive import _as_uri
 
-    filesystem, base = pafs.FileSystem.from_uri(_as_uri(root))
-    base = base.rstrip("/")
-    rows = []
-    if filesystem.get_file_info(base).type == pafs.FileType.Directory:
-        selector = pafs.FileSelector(base, recursive=True)
-        for info in filesystem.get_file_info(selector):
-            if info.type != pafs.FileType.File:
-                continue
-            rel = info.path[len(base) + 1 :]
-            if glob and not _glob_match(rel, glob):
-                continue
-            rows.append((rel, int(info.size), int(info.mtime_ns // 1_000_000)))
-    df = spark.createDataFrame(rows, "path string, size bigint, mtime_ms bigint")
-    return df.select("path", "size", F.timestamp_millis(F.col("mtime_ms")).alias("updated_at"))
+def _folder_lister(root: str):
+    def list_folders(batches):
+        import pyarrow as pa
+        from pyarrow import fs
 
+        store, base = open_store(root)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                infos = store.get_file_info(fs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+                infos = [i for i in infos if i.type in (fs.FileType.File, fs.FileType.Directory)]
+                columns = [
+                    pa.array([i.path[len(base) + 1 :] for i in infos], pa.string()),
+                    pa.array([i.size or 0 for i in infos], pa.int64()),
+                    pa.array([(i.mtime_ns or 0) // 1000 for i in infos], pa.int64()),
+                    pa.array([i.type == fs.FileType.Directory for i in infos], pa.bool_()),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["path", "size", "micros", "is_folder"])
 
-def _glob_match(rel: str, glob: str) -> bool:
-    import fnmatch
+    return list_folders
 
-    return fnmatch.fnmatch(rel, glob) or fnmatch.fnmatch(rel.rsplit("/", 1)[-1], glob)
 
+def list_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every object under ``root``: relative ``path``, ``size``, ``updated_at``.
 
-def _whole_lines(lines: list[str]) -> list[tuple[int, str]]:
-    """Numbered lines, joined while a quote is open."""
-    found, start, part, quotes = [], 1, [], 0
-    for i, line in enumerate(lines, start=1):
+    ``root`` is a path or URI in plain text. Folders are listed by tasks, one level
+    after the other, and the listing is kept in the shared checkpoint folder; the
+    driver holds none of it. Zero-byte objects and names starting with ``.`` or
+    ``_`` are included. A root that does not exist has no objects.
+    """
+    folder = new_workspace(spark, "object-listing")
+    parts = spark.sparkContext.defaultParallelism
+    waiting = spark.createDataFrame([("",)], "path string")
+    for level in itertools.count():
+        place = f"{folder}/level={level}"
+        waiting.mapInArrow(_folder_lister(root), _LISTED).write.parquet(place)
+        waiting = spark.read.schema(_LISTED).parquet(place).where("is_folder").select("path")
+        if waiting.isEmpty():
+            break
+        waiting = waiting.repartition(parts)
+    objects = spark.read.schema(_LISTED).parquet(folder).where("NOT is_folder")
+    return objects.select("path", "size", F.timestamp_micros("micros").alias("updated_at"))
+
+
+def numbered_lines(stream, quoted_breaks: bool = False):
+    """Line numbers from 1 and lines of a binary stream, read piece by piece.
+
+    With ``quoted_breaks``, lines are joined while a quote is open.
+    """
+    start, part, quotes = 1, [], 0
+    for number, line in enumerate(io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n"), start=1):
         part.append(line)
         quotes += line.count('"')
-        if quotes % 2 == 0:
-            found.append((start, "\n".join(part)))
-            start, part = i + 1, []
-    return found + [(start, "\n".join(part))] * bool(part)
+        if not (quoted_breaks and quotes % 2):
+            yield start, "".join(part).removesuffix("\n")
+            start, part, quotes = number + 1, [], 0
+    if part:
+        yield start, "".join(part).removesuffix("\n")
 
 
 def _line_reader(root: str, quoted_breaks: bool):
     def read(batches):
-        import pandas as pd
-        from pyarrow import fs as pafs
-
-        from telemetra.sources.archive import _as_uri
-
-        filesystem, base = pafs.FileSystem.from_uri(_as_uri(root))
-        for pdf in batches:
-            paths, numbers, texts = [], [], []
-            for path in pdf["path"]:
-                with filesystem.open_input_stream(f"{base}/{path}") as fh:
-                    body = fh.read().decode("utf-8", errors="replace")
-                if not body:
-                    continue
-                if body.endswith("\n"):
-                    body = body[:-1]
-                lines = body.split("\n")
-                for i, line in _whole_lines(lines) if quoted_breaks else enumerate(lines, start=1):
-                    paths.append(path)
-                    numbers.append(i)
-                    texts.append(line)
-            yield pd.DataFrame({"path": paths, "line_number": numbers, "line": texts})
+        import pyarrow as pa
+
+        def batch_of(rows):
+            columns = zip(*rows) if rows else [[]] * 3
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.int64(), pa.string()))], ["path", "line_number", "line"])
+
+        store, base = open_store(root)
+        rows, chars = [], 0
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                with store.open_input_stream(f"{base}/{path}") as stream:
+                    for number, line in numbered_lines(stream, quoted_breaks):
+                        rows.append((path, number, line))
+                        chars += len(line)
+                        if len(rows) >= MOST_LINES or chars >= MOST_CHARS:
+                            yield batch_of(rows)
+                            rows, chars = [], 0
+        yield batch_of(rows)
 
     return read
 
@@ -275,8 +294,7 @@ def _line_reader(root: str, quoted_breaks: bool):
 def read_landing_lines(spark: SparkSession, root: str, files: DataFrame, quoted_breaks: bool = False) -> DataFrame:
     """The lines of the listed objects: ``path, line_number, line``.
 
-    Objects are read on the executors, spread over the cluster's tasks, each
-    whole (a landed object is one vehicle-hour). A final ``\\n`` ends the last
+    Objects are read by tasks, piece by piece. A final ``\\n`` ends the last
     line rather than starting an empty one; a ``\\r`` before it stays in the
     line. Every listed name is read, hidden-looking ones included. With
     ``quoted_breaks``, for objects known to be well-formed, a line break inside
@@ -284,6 +302,4 @@ def read_landing_lines(spark: SparkSession, root: str, files: DataFrame, quoted_
     """
     listed = files.where(F.col("size") > 0).select("path")
     parts = max(1, spark.sparkContext.defaultParallelism)
-    return listed.repartition(parts).mapInPandas(
-        _line_reader(root, quoted_breaks), "path string, line_number bigint, line string"
-    )
+    return listed.repartition(parts).mapInArrow(_line_reader(root, quoted_breaks), "path string, line_number bigint, line string")
