@@ -98,12 +98,11 @@ def _mix(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def common_shingles(docs: DataFrame, width: int, sample_rows: int = 5000, most: int = 200_000) -> np.ndarray:
-    """Sorted hashes of shingles that several of about ``sample_rows`` different
-    texts hold, the ``most`` frequent at most. They only help to find fewer
+def common_shingles(docs: DataFrame, width: int, one_in: int = 10, most: int = 1_000_000) -> np.ndarray:
+    """Sorted hashes of shingles that several texts hold, among one in ``one_in`` of
+    the different texts; the ``most`` frequent at most. They only help to find fewer
     candidates; which documents are linked does not depend on them."""
     texts = docs.select(F.col("text").cast("string").alias("text")).where("text IS NOT NULL")
-    one_in = max(1, docs.count() // sample_rows)
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).groupBy(F.xxhash64("text")).agg(F.first("text").alias("text"))
     counts = sample.select(F.explode(shingles_of(F.col("text"), width)).alias("shingle")).groupBy("shingle").count().where("count > 2")
     return np.sort(counts.orderBy(F.desc("count"), "shingle").limit(most).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
