@@ -102,9 +102,13 @@ def judge_documents(docs: DataFrame, max_failure_rate: float = 0.5) -> DataFrame
 
 
 def keep_good_documents(docs: DataFrame, max_failure_rate: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns as they were."""
+    """The rows of ``docs`` that pass, with their columns as they were.
+
+    Texts are judged twice, for their sources and then for themselves, which is
+    cheaper than keeping a copy of all of them in between.
+    """
+    judged = materialize(document_measures(docs.select("text", "source")).select("source", "base_failed"), "quality-verdicts")
+    rejected = host_verdicts(judged, max_failure_rate).where("host_rejected").select("source")
     measured = document_measures(docs.select(F.struct("*").alias("document"), "text", "source"))
-    measured = materialize(measured.select("document", "source", "base_failed"), "judged-documents")
-    rejected = host_verdicts(measured, max_failure_rate).where("host_rejected").select("source")
     passing = measured.where(~F.col("base_failed")).join(materialize(rejected, "rejected-sources"), "source", "left_anti")
     return passing.select("document.*")
