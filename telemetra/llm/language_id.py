@@ -24,6 +24,8 @@ ROWS = 1 << 18
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 #: Distinct words whose scores a Python worker remembers.
 REMEMBERED = 400_000
+#: Words whose features a worker holds at once.
+WORDS = 20_000
 
 
 def features_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +203,8 @@ class Labeller:
                 place.clear()
                 new, self.scores = list(dict.fromkeys(words)), self.scores[:0]
             place.update(zip(new, range(len(place), len(place) + len(new))))
-            self.scores = np.concatenate([self.scores, self.field.scores(new)])
+            # a few words at a time, since each has many features
+            self.scores = np.concatenate([self.scores, *(self.field.scores(new[i : i + WORDS]) for i in range(0, len(new), WORDS))])
         return np.fromiter(map(place.__getitem__, words), np.int64, len(words))
 
     def shares(self, texts: list[str]) -> np.ndarray:
@@ -226,7 +229,7 @@ class Labeller:
         return result
 
 
-def identify_languages(docs: DataFrame, field: WordField, batch_chars: int = 8_000_000) -> DataFrame:
+def identify_languages(docs: DataFrame, field: WordField, batch_chars: int = 3_000_000) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` (its share of the words, 0 to 1) to ``docs``.
 
     A null text, and one without a letter, is ``und`` with score 0. Ties go to
