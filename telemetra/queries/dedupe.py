@@ -51,9 +51,14 @@ FROM avg_speed GROUP BY vehicle_id, date
 
 
 def duplicate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings stored more than once, with how many copies, files and loads."""
-    h = read_history(spark, tables_dir)
-    agg = h.groupBy(*TELEMETRY_COLUMNS).agg(
+    """Readings stored more than once, with how many copies, files and loads.
+
+    Distinct counts multiply the rows they are taken over, so a count per hash
+    first leaves out readings that occur once.
+    """
+    h = read_history(spark, tables_dir).withColumn("__hash", F.xxhash64(*TELEMETRY_COLUMNS))
+    several = h.groupBy("__hash").count().where("count > 1").select("__hash")
+    agg = h.join(several, "__hash", "left_semi").groupBy(*TELEMETRY_COLUMNS).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("source_file").cast("long").alias("files"),
         F.count_distinct("loaded_at").cast("long").alias("loads"),
