@@ -1,8 +1,8 @@
 """Approximate and exact distribution queries: distinct counts, quantiles, top labels.
 
-The approximate forms use Spark's mergeable sketches (HyperLogLog++ for
-distinct counts, the Greenwald-Khanna summary behind ``percentile_approx``):
-each task builds a fixed-size sketch per group, only sketches cross the
+The approximate forms use Spark's mergeable sketches (HyperLogLog for distinct
+counts, frequent items for top labels, the Greenwald-Khanna summary behind
+``percentile_approx``): each task builds a sketch of bounded size per group, only sketches cross the
 shuffle, and a group holding a third of all rows costs no more memory than
 any other.
 """
@@ -20,6 +20,10 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = [0.5, 0.9, 0.99]
 DEFAULT_TOP_K = 5
+# Labels that the frequent-items sketch of a day holds at most.
+LABELS_TRACKED = 10_000
+# Log2 of the registers of a sketch that stays small while it has few values.
+SPARSE_SKETCH_LOG_SIZE = 14
 
 SPEED_PERCENTILES_EXACT_SQL = """
 WITH c AS (
@@ -48,11 +52,14 @@ def approx_distinct_vehicles_daily(spark: SparkSession, tables_dir: str) -> Data
 
 
 def approx_gas_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct gas-composition labels per vehicle and day."""
+    """Estimated distinct gas-composition labels per vehicle and day.
+
+    A vehicle has a handful of labels a day, so each group gets a sketch that lists
+    its few values and only takes full size when there are many.
+    """
     h = read_history(spark, tables_dir)
-    return h.groupBy("vehicle_id", "date").agg(
-        F.approx_count_distinct("gas_composition", DISTINCT_RSD).alias("gas_composition_count_estimate")
-    )
+    sketch = F.hll_sketch_agg("gas_composition", SPARSE_SKETCH_LOG_SIZE)
+    return h.groupBy("vehicle_id", "date").agg(F.hll_sketch_estimate(sketch).alias("gas_composition_count_estimate"))
 
 
 def approx_speed_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,19 +101,13 @@ def speed_percentiles_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_top_gas_labels(spark: SparkSession, tables_dir: str, k: int = DEFAULT_TOP_K) -> DataFrame:
-    """The ``k`` most frequent raw labels per day, with their counts.
+    """The ``k`` most frequent raw labels per day, with estimated counts.
 
-    Counts per (date, label) are combined map-side and exact; the per-day
-    top-``k`` is planned as a group limit before and after the shuffle, so a
-    day's memory is bounded by ``k`` rows per task, not by its labels.
+    A frequent-items sketch per day keeps at most ``LABELS_TRACKED`` labels, however
+    many a day has. Counts are exact up to about that many labels, and off by at most
+    3.5 / ``LABELS_TRACKED`` of the day's rows beyond.
     """
     h = read_history(spark, tables_dir).where(F.col("date").isNotNull() & F.col("gas_composition").isNotNull())
-    counts = h.groupBy("date", F.col("gas_composition").alias("label")).agg(
-        F.count(F.lit(1)).alias("count_estimate")
-    )
-    w = Window.partitionBy("date").orderBy(F.col("count_estimate").desc(), F.col("label").asc())
-    return (
-        counts.withColumn("__r", F.row_number().over(w))
-        .where(F.col("__r") <= k)
-        .select("date", "label", "count_estimate")
-    )
+    top = F.call_function("approx_top_k", F.col("gas_composition"), F.lit(k), F.lit(LABELS_TRACKED))
+    found = h.groupBy("date").agg(top.alias("top")).select("date", F.inline("top"))
+    return found.toDF("date", "label", "count_estimate")
