@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.sources.catalog import quoted, replace_named
+from telemetra.sources.catalog import finish_replacements, quoted, replace_named
 
 
 def compact_table(spark: SparkSession, name: str, rows_per_file: int = 1_000_000) -> None:
@@ -18,6 +18,7 @@ def compact_table(spark: SparkSession, name: str, rows_per_file: int = 1_000_000
     Large dates are cut into blocks of about equal size. The blocks of all dates
     are range-partitioned, so a file never holds part of a small date.
     """
+    finish_replacements(spark, name.rpartition(".")[0] or spark.catalog.currentDatabase())
     table = spark.table(quoted(name))
     sizes = table.groupBy("date").agg(F.count("*").alias("n"))  # one row per calendar day
     total = sizes.agg(F.sum("n")).first()[0] or 0

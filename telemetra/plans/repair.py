@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from telemetra.operators import metrics as M
 from telemetra.operators.snapshot import latest_per_key
-from telemetra.schema import HISTORY_COLUMNS
-from telemetra.sources.catalog import quoted, replace_named
+from telemetra.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from telemetra.sources.catalog import finish_replacements, quoted, replace_together
 from telemetra.sources.workspace import materialize
 
+#: Table for the readings that are too old for ``history``.
+COLD = "history_cold"
+
 
 def repeated_loads(history: DataFrame) -> DataFrame:
     """``source_file, newest``: files that several loads appended, with the last load."""
@@ -18,15 +21,27 @@ def repeated_loads(history: DataFrame) -> DataFrame:
     return loads.where("newest != oldest").select("source_file", "newest")
 
 
+def all_readings(spark: SparkSession, database: str) -> DataFrame:
+    """The rows of ``history`` and, where there is one, of its cold table."""
+    history = spark.table(quoted(f"{database}.history")).select(*HISTORY_COLUMNS)
+    return history.unionByName(cold_readings(spark, database))
+
+
+def cold_readings(spark: SparkSession, database: str) -> DataFrame:
+    """The readings moved out of ``history`` for their age; none without a cold table."""
+    name = quoted(f"{database}.{COLD}")
+    if not spark.catalog.tableExists(name):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.table(name).select(*HISTORY_COLUMNS)
+
+
 def remove_repeated_loads(spark: SparkSession, database: str) -> None:
     """Keep only the last load of each file in ``history``, and correct ``latest``
-    and the metric tables of the same database.
+    and the metric tables of the same database with it, as one change.
 
-    Derived tables are corrected first: each from the rows that stay, for the
-    vehicles, and the vehicles' dates, that lose rows. A run that stopped part way
-    therefore still finds the rows to remove, and does all of it again. Without
-    such rows nothing is written.
+    Without repeated loads nothing is written.
     """
+    finish_replacements(spark, database)
     history = spark.table(quoted(f"{database}.history")).select(*HISTORY_COLUMNS)
     repeated = materialize(repeated_loads(history), "repeated-loads")
     if repeated.isEmpty():
@@ -34,9 +49,15 @@ def remove_repeated_loads(spark: SparkSession, database: str) -> None:
     marked = history.join(repeated, "source_file", "left")
     removed = marked.where("loaded_at < newest").select(*HISTORY_COLUMNS)
     kept = marked.where("newest IS NULL OR loaded_at = newest").select(*HISTORY_COLUMNS)
+    replace_history(spark, database, kept, removed)
+
+
+def replace_history(spark: SparkSession, database: str, kept: DataFrame, removed: DataFrame, also: dict[str, DataFrame] | None = None) -> None:
+    """Take ``removed`` out of ``history``, leaving ``kept``, and correct ``latest``
+    and the metrics; ``also`` names further tables of the same change."""
     lost = materialize(removed.select(*M.GROUP_KEYS).distinct(), "changed-days")
-    correct_derived(spark, database, kept, lost)
-    replace_named(kept, f"{database}.history")
+    derived = corrected_tables(spark, database, kept.unionByName(cold_readings(spark, database)), lost)
+    replace_together(spark, database, {"history": kept, **derived, **(also or {})})
 
 
 def _matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str) -> DataFrame:
@@ -48,14 +69,15 @@ def _matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str) -> D
     return rows.join(other, condition, how)
 
 
-def correct_derived(spark: SparkSession, database: str, history: DataFrame, lost: DataFrame) -> None:
-    """Recompute ``latest`` and the metrics from ``history`` for the groups in
-    ``lost`` (``vehicle_id, date``), and keep all other rows of these tables."""
+def corrected_tables(spark: SparkSession, database: str, readings: DataFrame, changed: DataFrame) -> dict[str, DataFrame]:
+    """``latest`` and the metric tables with the groups in ``changed`` (``vehicle_id,
+    date``) recomputed from ``readings`` and all other rows as they are."""
     latest = spark.table(quoted(f"{database}.latest")).select(*HISTORY_COLUMNS)
-    new = latest_per_key(_matching(history, lost, ["vehicle_id"], "left_semi"))
-    replace_named(_matching(latest, lost, ["vehicle_id"], "left_anti").unionByName(new), f"{database}.latest")
-    daily = materialize(M.daily_metrics(_matching(history, lost, M.GROUP_KEYS, "left_semi"), M.ALL_METRICS), "corrected-days")
+    new = latest_per_key(_matching(readings, changed, ["vehicle_id"], "left_semi"))
+    tables = {"latest": _matching(latest, changed, ["vehicle_id"], "left_anti").unionByName(new)}
+    daily = materialize(M.daily_metrics(_matching(readings, changed, M.GROUP_KEYS, "left_semi"), M.ALL_METRICS), "corrected-days")
     for metric in M.ALL_METRICS:
         columns = [*M.GROUP_KEYS, metric]
         stored = spark.table(quoted(f"{database}.{metric}")).select(*columns)
-        replace_named(_matching(stored, lost, M.GROUP_KEYS, "left_anti").unionByName(daily.select(*columns)), f"{database}.{metric}")
+        tables[metric] = _matching(stored, changed, M.GROUP_KEYS, "left_anti").unionByName(daily.select(*columns))
+    return tables

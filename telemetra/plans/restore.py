@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from telemetra.operators.snapshot import latest_per_key
 from telemetra.schema import HISTORY_COLUMNS, TELEMETRY_COLUMNS
-from telemetra.sources.catalog import ensure_database, quoted, replace_named
+from telemetra.sources.catalog import ensure_database, finish_replacements, quoted, replace_named
 from telemetra.sources.landing import judged_lines, list_landing, read_landing_lines
 
 
@@ -30,6 +30,7 @@ def restore_history(spark: SparkSession, archive: str, database: str, quoted_bre
     """Replace ``history`` of a database with the archive's readings, then
     ``latest`` with what follows from them. Returns the restored history."""
     ensure_database(spark, database)
+    finish_replacements(spark, database)
     replace_named(archived_readings(spark, archive, quoted_breaks), f"{database}.history")
     history = spark.table(quoted(f"{database}.history")).select(*HISTORY_COLUMNS)
     replace_named(latest_per_key(history), f"{database}.latest")

@@ -16,6 +16,7 @@ from telemetra.operators.revisions import restated_means
 from telemetra.operators.snapshot import latest_states
 from telemetra.plans.database import describe_tables, save_analytics
 from telemetra.plans.repair import remove_repeated_loads
+from telemetra.plans.retention import move_old_readings, stored_days
 from telemetra.schema import HISTORY_COLUMNS
 from telemetra.sources.catalog import append_named, ensure_database, quoted
 from telemetra.sources.tables import read_history
@@ -25,6 +26,15 @@ _ALL = ", ".join(HISTORY_COLUMNS)
 DOUBLE_LOAD_REPAIR_SQL = f"""
 SELECT {_ALL} FROM readings r WHERE loaded_at = (SELECT max(loaded_at) FROM readings o WHERE o.source_file = r.source_file)
 """
+HISTORY_RETENTION_SQL = """
+WITH ranked AS (
+  SELECT date, row_number() OVER (PARTITION BY vehicle_id ORDER BY date + to_hours(CAST(hour AS INT)) + to_minutes(CAST(minute AS INT)) DESC NULLS LAST, date DESC NULLS LAST) AS r
+  FROM readings
+), latest AS (SELECT date, count(*) AS n FROM ranked WHERE r = 1 GROUP BY date)
+SELECT r.date, CASE WHEN r.date < DATE '2024-05-01' THEN 'history_cold' ELSE 'history' END AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT vehicle_id) AS BIGINT) AS vehicles, CAST(coalesce(max(n), 0) AS BIGINT) AS latest_rows
+FROM readings r LEFT JOIN latest l ON r.date IS NOT DISTINCT FROM l.date GROUP BY r.date
+"""
 METRIC_RESTATEMENT_SQL = """
 WITH g AS (SELECT vehicle_id, date, min(loaded_at) AT TIME ZONE 'UTC' AS least FROM readings GROUP BY 1, 2),
 runs AS (
@@ -83,6 +93,16 @@ def double_load_repair(spark: SparkSession, tables_dir: str, database: str | Non
     return spark.table(quoted(f"{database}.history")).select(*HISTORY_COLUMNS)
 
 
+def history_retention(spark: SparkSession, tables_dir: str, cutoff: _dt.date = _dt.date(2024, 5, 1), database: str | None = None) -> DataFrame:
+    """Move readings dated before ``cutoff`` to the cold table, and describe both
+    tables by date. Without ``database``, one is first built from the table folder."""
+    if database is None:
+        database = _new_database("retention")
+        save_analytics(read_history(spark, tables_dir), database)
+    move_old_readings(spark, database, cutoff)
+    return stored_days(spark, database)
+
+
 def metric_restatement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily mean speeds that changed after the first scheduled run reported them."""
     return restated_means(read_history(spark, tables_dir))

@@ -52,6 +52,7 @@ CASES = [
     ("validation_gate", QU.validation_gate, QU.VALIDATION_GATE_SQL),
     ("analytics_database", MT.analytics_database, MT.ANALYTICS_DATABASE_SQL),
     ("double_load_repair", MT.double_load_repair, MT.DOUBLE_LOAD_REPAIR_SQL),
+    ("history_retention", MT.history_retention, MT.HISTORY_RETENTION_SQL),
     ("metric_restatement", MT.metric_restatement, MT.METRIC_RESTATEMENT_SQL),
     ("daily_analytics_backfill", MT.daily_analytics_backfill, MT.DAILY_ANALYTICS_BACKFILL_SQL),
     ("untimed_readings", QU.untimed_readings, QU.UNTIMED_READINGS_SQL),
