@@ -36,7 +36,11 @@ def save_analytics(batch: DataFrame, database: str) -> None:
 def add_readings(batch: DataFrame, database: str) -> None:
     """Append ``batch`` to ``history`` and recompute what it changes: the rows of its
     vehicles in ``latest``, and its vehicles' days in the metric tables, which
-    keep one row each. Readings moved to the cold table still count."""
+    keep one row each. Readings moved to the cold table still count.
+
+    After a stop, see whether ``history`` holds the batch before running it again:
+    a second run would append it twice.
+    """
     spark = batch.sparkSession
     finish_replacements(spark, database)
     batch = materialize(batch.select(*HISTORY_COLUMNS), "added-readings")

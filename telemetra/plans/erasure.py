@@ -1,4 +1,8 @@
-"""Erasing vehicles from every place that holds their readings."""
+"""Erasing vehicles from every place that holds their readings.
+
+Tables are switched to new files. Their old files stay until the storage's own
+retention rules remove them; an erasure is complete only then.
+"""
 
 from __future__ import annotations
 

@@ -28,7 +28,11 @@ def archived_readings(spark: SparkSession, archive: str, quoted_breaks: bool = T
 
 def restore_history(spark: SparkSession, archive: str, database: str, quoted_breaks: bool = True) -> DataFrame:
     """Replace ``history`` of a database with the archive's readings, then
-    ``latest`` with what follows from them. Returns the restored history."""
+    ``latest`` with what follows from them. Returns the restored history.
+
+    Readings that were moved to a cold table come back, too; move them again or drop
+    that table, or they count twice.
+    """
     ensure_database(spark, database)
     finish_replacements(spark, database)
     replace_named(archived_readings(spark, archive, quoted_breaks), f"{database}.history")
