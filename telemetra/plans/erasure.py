@@ -24,8 +24,10 @@ def first_field(line: Column) -> Column:
     """The first field of a line, also of one that is not well-formed."""
     text = F.regexp_replace(line, "^\ufeff|\r\\z", "")
     quoted_start = F.regexp_extract(text, '^"([^"]*)"', 1)
-    start = F.when(quoted_start != "", quoted_start).otherwise(F.substring_index(text, ",", 1))
-    return F.coalesce(F.get(line_fields(text), F.lit(0)), F.when(start != "", start))
+    plain = F.substring_index(text, ",", 1)
+    start = F.when(quoted_start != "", quoted_start).otherwise(plain)
+    # only a line with quotes needs all its fields found
+    return F.when(text.contains('"'), F.coalesce(F.get(line_fields(text), F.lit(0)), F.when(start != "", start))).otherwise(F.when(plain != "", plain))
 
 
 def _marked(rows: DataFrame, vehicle: Column, listed: DataFrame) -> DataFrame:
