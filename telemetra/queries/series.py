@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.timefns import reading_epoch_seconds, reading_time
 from telemetra.operators import series as SER
 from telemetra.sources.tables import read_history
+from telemetra.sources.workspace import materialize
 
 # Defaults of the parameters, as the queries document them.
 DEFAULT_AS_OF = _dt.datetime(2024, 6, 3, 0, 0, 0)
@@ -240,13 +241,14 @@ def speed_zscore_outliers(spark: SparkSession, tables_dir: str, z: float = DEFAU
     """Readings whose speed lies more than ``z`` standard deviations from the vehicle mean.
 
     Per-vehicle statistics come from a map-side combined aggregate; joining
-    them back is an equi-join on the vehicle, where adaptive execution splits
-    the partition of a vehicle that holds a large share of the rows.
+    them back is an equi-join on the vehicle. They are saved first, so that Spark
+    knows their size and broadcasts them, or else adaptive execution splits the
+    partition of a vehicle that holds a large share of the rows.
     """
     measured = F.col("speed").isNotNull() & ~F.isnan("speed")
     h = read_history(spark, tables_dir).where(measured & F.col("vehicle_id").isNotNull())
     stats = h.groupBy("vehicle_id").agg(F.avg("speed").alias("__m"), F.stddev_pop("speed").alias("__sd"))
-    joined = h.join(stats.where(F.col("__sd") > 0), "vehicle_id")
+    joined = h.join(materialize(stats.where(F.col("__sd") > 0), "speed-statistics"), "vehicle_id")
     score = (F.col("speed") - F.col("__m")) / F.col("__sd")
     return joined.withColumn("z", score).where(F.abs(F.col("z")) > z).select(
         "vehicle_id", "date", "hour", "minute", "speed", "z"
