@@ -6,8 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from telemetra.operators import models as MO
 from telemetra.queries import series as SE
 from telemetra.schema import HISTORY_SCHEMA, conform
+from telemetra.sources.tables import read_history
 
 READINGS = 20_000
 
@@ -40,3 +42,9 @@ def test_speed_outliers_of_a_busy_vehicle(spark, busy_vehicle):
     found = SE.speed_zscore_outliers(spark, busy_vehicle)
     assert not _sorts_readings(found)
     assert [(r["vehicle_id"], r["speed"]) for r in found.collect()] == [("busy", 6553.5)]
+
+
+def test_pressure_anomalies_of_a_busy_vehicle(spark, busy_vehicle):
+    found = MO.tire_pressure_anomalies(read_history(spark, busy_vehicle))
+    assert not _sorts_readings(found)
+    assert [(r["vehicle_id"], r["tire_pressure"]) for r in found.collect()] == [("busy", 0.0)]
