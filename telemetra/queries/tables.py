@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from telemetra.functions.text import normal_form
 from telemetra.functions.timefns import utc_instant
 from telemetra.operators import metrics as M
-from telemetra.operators.snapshot import latest_per_key
+from telemetra.operators.snapshot import latest_of_history
 from telemetra.plans.analytics import metric_table_path, write_metric
 from telemetra.plans.latest import merge_latest
 from telemetra.schema import HISTORY_COLUMNS, TELEMETRY_COLUMNS
@@ -51,7 +51,7 @@ def history_scan(spark: SparkSession, tables_dir: str, view: str = HISTORY_VIEW)
 def latest_rebuild(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Replace the latest table with the newest reading of every vehicle."""
     target = target or f"{new_workspace(spark, 'latest')}/latest"
-    replace_table(latest_per_key(read_history(spark, tables_dir)), target)
+    replace_table(latest_of_history(read_history(spark, tables_dir)), target)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS)
 
 
@@ -62,7 +62,7 @@ def latest_merge(
     target = target or f"{new_workspace(spark, 'latest-merge')}/latest"
     history = read_history(spark, tables_dir)
     c = F.lit(utc_instant(cutoff)).cast("timestamp")
-    replace_table(latest_per_key(history.where(F.col("loaded_at") <= c)), target)
+    replace_table(latest_of_history(history.where(F.col("loaded_at") <= c)), target)
     merge_latest(history.where(F.col("loaded_at") > c), target)
     return spark.read.parquet(target).select(*HISTORY_COLUMNS)
 
