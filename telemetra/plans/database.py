@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import metrics as M
-from telemetra.operators.snapshot import latest_per_key
+from telemetra.operators.snapshot import latest_of_history
 from telemetra.plans.repair import all_readings, corrected_tables
 from telemetra.schema import HISTORY_COLUMNS
 from telemetra.sources.catalog import append_named, ensure_database, finish_replacements, quoted, replace_named, replace_together
@@ -27,7 +27,7 @@ def save_analytics(batch: DataFrame, database: str) -> None:
     finish_replacements(spark, database)
     append_named(batch.select(*HISTORY_COLUMNS), f"{database}.history")
     history = all_readings(spark, database)
-    replace_named(latest_per_key(history), f"{database}.latest")
+    replace_named(latest_of_history(history), f"{database}.latest")
     daily = materialize(M.daily_metrics(history, M.ALL_METRICS), "daily-metrics")
     for metric in M.ALL_METRICS:
         append_named(daily.select(*M.GROUP_KEYS, metric), f"{database}.{metric}")
