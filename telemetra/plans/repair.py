@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.operators import metrics as M
-from telemetra.operators.snapshot import latest_per_key
+from telemetra.operators.snapshot import latest_of_history
 from telemetra.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
 from telemetra.sources.catalog import finish_replacements, quoted, replace_together
 from telemetra.sources.workspace import materialize
@@ -73,7 +73,7 @@ def corrected_tables(spark: SparkSession, database: str, readings: DataFrame, ch
     """``latest`` and the metric tables with the groups in ``changed`` (``vehicle_id,
     date``) recomputed from ``readings`` and all other rows as they are."""
     latest = spark.table(quoted(f"{database}.latest")).select(*HISTORY_COLUMNS)
-    new = latest_per_key(_matching(readings, changed, ["vehicle_id"], "left_semi"))
+    new = latest_of_history(_matching(readings, changed, ["vehicle_id"], "left_semi"))
     tables = {"latest": _matching(latest, changed, ["vehicle_id"], "left_anti").unionByName(new)}
     daily = materialize(M.daily_metrics(_matching(readings, changed, M.GROUP_KEYS, "left_semi"), M.ALL_METRICS), "corrected-days")
     for metric in M.ALL_METRICS:
