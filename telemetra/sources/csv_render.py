@@ -46,18 +46,20 @@ def _object_writer(root: str):
         store, base = open_store(root)
         current, out, written = None, None, []
         for pdf in batches:
-            for path, line in zip(pdf["path"], pdf["line"]):
-                if path != current:
+            paths, lines = pdf["path"].tolist(), pdf["line"].tolist()
+            starts = [i for i, path in enumerate(paths) if i == 0 or path != paths[i - 1]]
+            for start, end in zip(starts, [*starts[1:], len(paths)]):
+                text = "".join([line + "\n" for line in lines[start:end] if isinstance(line, str)])
+                if paths[start] != current:
                     if out is not None:
                         out.close()
-                    current = path
-                    full = f"{base}/{path}"
+                    current = paths[start]
+                    full = f"{base}/{current}"
                     store.create_dir(full.rsplit("/", 1)[0], recursive=True)
                     out = store.open_output_stream(full)
-                    out.write((LANDING_HEADER + "\n").encode("utf-8"))
-                    written.append(path)
-                if isinstance(line, str):
-                    out.write((line + "\n").encode("utf-8"))
+                    text = f"{LANDING_HEADER}\n{text}"
+                    written.append(current)
+                out.write(text.encode("utf-8"))
         if out is not None:
             out.close()
         yield pd.DataFrame({"path": pd.Series(written, dtype="str")})
@@ -74,7 +76,12 @@ def write_objects(lines: DataFrame, root: str) -> None:
     objects.
     """
     n = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = lines.select("path", "line").repartition(n, "path").sortWithinPartitions("path")
+    write_placed_objects(lines.select("path", "line").repartition(n, "path"), root)
+
+
+def write_placed_objects(lines: DataFrame, root: str) -> None:
+    """:func:`write_objects` for ``lines`` that have each path in a single partition."""
+    ordered = lines.select("path", "line").sortWithinPartitions("path")
     ordered.mapInPandas(_object_writer(root), "path string").write.format("noop").mode("overwrite").save()
 
 
