@@ -31,7 +31,8 @@ def cold_readings(spark: SparkSession, database: str) -> DataFrame:
     """The readings moved out of ``history`` for their age; none without a cold table."""
     name = quoted(f"{database}.{COLD}")
     if not spark.catalog.tableExists(name):
-        return spark.createDataFrame([], HISTORY_SCHEMA)
+        # the filter tells Spark that there are no rows, so a union with them costs nothing
+        return spark.createDataFrame([], HISTORY_SCHEMA).where(F.lit(False))
     return spark.table(name).select(*HISTORY_COLUMNS)
 
 
@@ -71,11 +72,18 @@ def _matching(rows: DataFrame, keys: DataFrame, names: list[str], how: str) -> D
 
 def corrected_tables(spark: SparkSession, database: str, readings: DataFrame, changed: DataFrame) -> dict[str, DataFrame]:
     """``latest`` and the metric tables with the groups in ``changed`` (``vehicle_id,
-    date``) recomputed from ``readings`` and all other rows as they are."""
+    date``) recomputed from ``readings`` and all other rows as they are.
+
+    Readings only meet the changed vehicles and the changed dates, which are few; the
+    changed groups, which may be many, meet the daily rows.
+    """
     latest = spark.table(quoted(f"{database}.latest")).select(*HISTORY_COLUMNS)
-    new = latest_of_history(_matching(readings, changed, ["vehicle_id"], "left_semi"))
-    tables = {"latest": _matching(latest, changed, ["vehicle_id"], "left_anti").unionByName(new)}
-    daily = materialize(M.daily_metrics(_matching(readings, changed, M.GROUP_KEYS, "left_semi"), M.ALL_METRICS), "corrected-days")
+    vehicles = materialize(changed.select("vehicle_id").distinct(), "changed-vehicles")
+    new = latest_of_history(readings, of=_matching(readings, vehicles, ["vehicle_id"], "left_semi"))
+    tables = {"latest": _matching(latest, vehicles, ["vehicle_id"], "left_anti").unionByName(new)}
+    dates = F.broadcast(changed.select(F.col("date").alias("__day")).distinct())  # one row per day
+    touched = readings.join(dates, F.col("date").eqNullSafe(F.col("__day")), "left_semi")
+    daily = materialize(_matching(M.daily_metrics(touched, M.ALL_METRICS), changed, M.GROUP_KEYS, "left_semi"), "corrected-days")
     for metric in M.ALL_METRICS:
         columns = [*M.GROUP_KEYS, metric]
         stored = spark.table(quoted(f"{database}.{metric}")).select(*columns)

@@ -18,8 +18,8 @@ from telemetra.sources.store import open_store
 
 
 def _text_field(c: Column) -> Column:
-    needs_quotes = c.rlike('[,"\r\n]') | (F.length(c) == 0)
-    quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+    needs_quotes = c.contains(",") | c.contains('"') | c.contains("\r") | c.contains("\n") | (c == "")
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(c.isNull(), F.lit("")).when(needs_quotes, quoted).otherwise(c)
 
 
@@ -40,29 +40,40 @@ def render_line(df: DataFrame) -> Column:
 
 
 def _object_writer(root: str):
+    """Writes runs of equal paths. An object's lines lie side by side in a column's
+    memory, so each run is written as one piece."""
+
     def write(batches):
-        import pandas as pd
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
 
         store, base = open_store(root)
-        current, out, written = None, None, []
-        for pdf in batches:
-            paths, lines = pdf["path"].tolist(), pdf["line"].tolist()
-            starts = [i for i, path in enumerate(paths) if i == 0 or path != paths[i - 1]]
-            for start, end in zip(starts, [*starts[1:], len(paths)]):
-                text = "".join([line + "\n" for line in lines[start:end] if isinstance(line, str)])
-                if paths[start] != current:
+        current, out, written, folder = None, None, [], None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            runs = pc.run_end_encode(batch.column("path"))
+            texts = batch.column("text").cast(pa.large_binary())
+            _, offsets, data = texts.buffers()
+            places = np.frombuffer(offsets, np.int64)[texts.offset :][[0, *runs.run_ends.to_pylist()]].tolist()
+            data = memoryview(data or b"")
+            for path, begin, end in zip(runs.values.to_pylist(), places, places[1:]):
+                if path != current:
                     if out is not None:
                         out.close()
-                    current = paths[start]
+                    current = path
                     full = f"{base}/{current}"
-                    store.create_dir(full.rsplit("/", 1)[0], recursive=True)
+                    if full.rsplit("/", 1)[0] != folder:
+                        folder = full.rsplit("/", 1)[0]
+                        store.create_dir(folder, recursive=True)
                     out = store.open_output_stream(full)
-                    text = f"{LANDING_HEADER}\n{text}"
+                    out.write(f"{LANDING_HEADER}\n".encode())
                     written.append(current)
-                out.write(text.encode("utf-8"))
+                out.write(data[begin:end])
         if out is not None:
             out.close()
-        yield pd.DataFrame({"path": pd.Series(written, dtype="str")})
+        yield pa.RecordBatch.from_arrays([pa.array(written, pa.string())], ["path"])
 
     return write
 
@@ -81,8 +92,8 @@ def write_objects(lines: DataFrame, root: str) -> None:
 
 def write_placed_objects(lines: DataFrame, root: str) -> None:
     """:func:`write_objects` for ``lines`` that have each path in a single partition."""
-    ordered = lines.select("path", "line").sortWithinPartitions("path")
-    ordered.mapInPandas(_object_writer(root), "path string").write.format("noop").mode("overwrite").save()
+    ordered = lines.select("path", F.coalesce(F.concat("line", F.lit("\n")), F.lit("")).alias("text")).sortWithinPartitions("path")
+    ordered.mapInArrow(_object_writer(root), "path string").write.format("noop").mode("overwrite").save()
 
 
 def write_landing_objects(history: DataFrame, root: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 import io
 import os
@@ -106,6 +107,36 @@ def test_derived_tables_stay_complete_after_later_loads(spark):
     assert days == {(None, "history"): (1, 0, 1), (OLD, "history_cold"): (3, 2, 1), (NEW, "history_cold"): (2, 2, 2)}
 
 
+def plan_of(frame):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        frame.explain()
+    return text.getvalue()
+
+
+def test_corrections_do_not_shuffle_all_readings(spark, monkeypatch):
+    """The changed groups, here too many to broadcast, meet daily rows, not readings."""
+    rows = [reading(), reading("b", OLD), reading("b", OLD, 90.0, "g", LATE), reading("b", None, 5.0, "g", LATE), reading(None, OLD, 7.0, "g", LATE), reading(None, OLD)]
+    name, plans, save = build(spark, rows), {}, repair.materialize
+    assert "Union" not in plan_of(repair.all_readings(spark, name))
+
+    def saved(frame, label):
+        plans[label] = plan_of(frame)
+        return save(frame, label)
+
+    monkeypatch.setattr(repair, "materialize", saved)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        history = spark.table(f"{name}.history")
+        repair.replace_history(spark, name, history.where(F.col("loaded_at") < CUT), history.where(F.col("loaded_at") > CUT))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    joined, grouped = (plans["corrected-days"].index(step) for step in ("SortMergeJoin", "Aggregate("))
+    assert joined < grouped  # plans name the last step first
+    check_derived(spark, name, rows[:2] + rows[5:])
+
+
 ROLLBACK_STEPS = [None, (rollback, "return_objects"), (archive_source, "put_object"), (catalog, "switch_version", 5)]
 
 
